@@ -120,4 +120,4 @@ def segment_of(category_col: Column | str) -> Column:
 
 def label_index(c: Column | str, labels: Sequence[str]) -> Column:
     """1-based position of an already canonical label in ``labels``, 0 when absent."""
-    return F.array_position(F.array(*[F.lit(x) for x in labels]), _col(c)).cast("int")
+    return F.coalesce(F.array_position(F.array(*[F.lit(x) for x in labels]), _col(c)), F.lit(0)).cast("int")

@@ -33,7 +33,7 @@ def coded_events(events: DataFrame) -> DataFrame:
     """Content events with labels as codes: 0 = NULL or unknown, else the
     1-based position in the documented list."""
     return events.select(
-        "event_id", "individual_id", "timestamp", "ingested_at", "duration_seconds",
+        "*",
         LB.label_index(LB.category(), LB.CATEGORIES).alias("category_code"),
         LB.label_index(LB.device(), LB.DEVICES).alias("device_code"),
         LB.label_index(LB.engagement_type(), LB.ENGAGEMENT_TYPES).alias("type_code"),
