@@ -64,18 +64,20 @@ def _quantile_buckets(df: DataFrame, column: str, buckets: int) -> list:
     return sorted(set(v for v in (row["q"] or []) if v is not None))
 
 
-def _bucket_rank(column: str, bounds: list) -> F.Column:
-    """Number of bucket boundaries at or below the value: its bucket."""
+def _bucket_rank(column: str, bounds: list, bits: int) -> F.Column:
+    """Bucket of the value (boundaries at or below it), scaled to 0..2^bits-1
+    so a column with few distinct values still fills the high bits."""
     if not bounds:
         return F.lit(0).cast("long")
     arr = F.array(*[F.lit(b) for b in bounds])
     value = F.col(column)
-    return F.size(F.filter(arr, lambda b: b <= value)).cast("long")
+    rank = F.size(F.filter(arr, lambda b: b <= value))
+    return F.floor(rank * F.lit(float(1 << bits)) / F.lit(len(bounds) + 1)).cast("long")
 
 
 def z_value(columns: list[str], bounds: dict[str, list], bits: int) -> F.Column:
     """Bit-interleaved bucket numbers of several columns (a Z-order key)."""
-    ranks = [_bucket_rank(c, bounds[c]) for c in columns]
+    ranks = [_bucket_rank(c, bounds[c], bits) for c in columns]
     z = F.lit(0).cast("long")
     n = len(columns)
     for bit in range(bits):
