@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from audiencekit.jobs.sqlparts import (CONVERSIONS, EVENTS_ONCE, EXPOSURES_ONCE, PEOPLE, PERSON_EVENTS,
                                        PROFILE, RESPONSES_ONCE, utc_date_sql)
 from audiencekit.operators import attribution as A
 from audiencekit.operators import campaigns as C
+from audiencekit.operators import modeling as M
 from audiencekit.operators import profiles as P
 from audiencekit.operators import reports as R
 from audiencekit.sources.tables import read_table
@@ -265,3 +267,19 @@ a AS (SELECT segment_primary, income_bracket, count(*) AS people,
              avg(CASE WHEN age BETWEEN 18 AND 100 THEN age END) AS avg_age FROM r GROUP BY 1, 2)
 SELECT *, people / sum(people) OVER (PARTITION BY segment_primary) AS share_in_segment FROM a
 """
+
+
+def response_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Probability that each exposure draws a response, from a logistic
+    regression trained on all exposures except the holdout (exposure_id
+    divisible by 5), which is scored like every other exposure."""
+    holdout = F.pmod(F.col("exposure_id"), F.lit(5)) == 0
+    return M.response_propensity(_t(spark, root, "campaign_exposures"), _t(spark, root, "response_events"),
+                                 _t(spark, root, "campaigns"), _t(spark, root, "individuals"),
+                                 _t(spark, root, "content_engagements"), holdout)
+
+
+def lookalike_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign, the 100 unexposed people most like its converters."""
+    return M.lookalike_audience(_t(spark, root, "campaign_exposures"), _t(spark, root, "response_events"),
+                                _t(spark, root, "individuals"), _t(spark, root, "content_engagements"))
