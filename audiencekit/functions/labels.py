@@ -118,6 +118,42 @@ def segment_of(category_col: Column | str) -> Column:
     return F.coalesce(F.try_element_at(literal_map(SEGMENT_OF_CATEGORY), cat), cat, F.lit(NO_CATEGORY_SEGMENT))
 
 
+def _quote(v) -> str:
+    return "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def case_sql(expr: str, pairs: dict, default: str = "NULL") -> str:
+    """SQL text of a CASE lookup: one expression, built in one call."""
+    def lit(v):
+        return str(v) if isinstance(v, int) else _quote(v)
+
+    whens = " ".join(f"WHEN {lit(k)} THEN {lit(v)}" for k, v in pairs.items())
+    return f"(CASE {expr} {whens} ELSE {default} END)"
+
+
+def folded_sql(column: str) -> str:
+    return f"lower(trim(`{column}`))"
+
+
+def code_sql(column: str, labels: Sequence[str]) -> str:
+    """SQL text of the 1-based position of a label matched trimmed and
+    without case, 0 for NULL or unknown values."""
+    return case_sql(folded_sql(column), {x.lower(): i for i, x in enumerate(labels, start=1)}, "0")
+
+
+def canonical_sql(column: str, labels: Sequence[str], aliases: dict | None = None) -> str:
+    pairs = {x.lower(): x for x in labels}
+    if aliases:
+        pairs.update({k.lower(): v for k, v in aliases.items()})
+    return case_sql(folded_sql(column), pairs)
+
+
+def segment_sql(column: str) -> str:
+    """SQL text of the segment of a top-category column."""
+    return (f"coalesce({case_sql(f'`{column}`', SEGMENT_OF_CATEGORY)}, `{column}`, "
+            f"{_quote(NO_CATEGORY_SEGMENT)})")
+
+
 def label_index(c: Column | str, labels: Sequence[str]) -> Column:
     """1-based position of an already canonical label in ``labels``, 0 when absent."""
     return F.coalesce(F.array_position(F.array(*[F.lit(x) for x in labels]), _col(c)), F.lit(0)).cast("int")

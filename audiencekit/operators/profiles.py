@@ -38,12 +38,13 @@ DEFAULT_CATEGORY = "General"
 LIFETIME_VALUE_FACTOR = 2.5
 
 
-def _rank_array(prefix: str, labels: list, value_field: str) -> Column:
-    """Non-empty (count desc, label asc) ranking of per-label count columns."""
-    items = [F.struct((-F.col(f"{prefix}{i}")).alias("neg"), F.lit(lab).alias(value_field),
-                      F.col(f"{prefix}{i}").alias("n"))
-             for i, lab in enumerate(labels, start=1)]
-    return F.filter(F.array_sort(F.array(*items)), lambda x: x["n"] > 0)
+def _rank_sql(prefix: str, labels: list, value_field: str) -> str:
+    """SQL text of the non-empty (count desc, label asc) ranking of per-label
+    count columns, as an array of struct<neg, label, n>."""
+    items = ", ".join(
+        f"named_struct('neg', -{prefix}{i}, '{value_field}', {lab if isinstance(lab, int) else repr(lab)}, "
+        f"'n', {prefix}{i})" for i, lab in enumerate(labels, start=1))
+    return f"filter(array_sort(array({items})), x -> x.n > 0)"
 
 
 def activity_aggregate(events: DataFrame) -> DataFrame:
@@ -58,20 +59,19 @@ def activity_aggregate(events: DataFrame) -> DataFrame:
     ev = person_events(events).select(
         "individual_id", "timestamp", "category_code", "device_code",
         utc_hour("timestamp").alias("hour"))
-    aggs = [F.count(F.lit(1)).alias("total_engagements"),
-            F.min("timestamp").alias("first_engagement"),
-            F.max("timestamp").alias("last_engagement")]
-    aggs += [F.count_if(F.col("category_code") == i).alias(f"c{i}") for i in range(1, len(LB.CATEGORIES) + 1)]
-    aggs += [F.count_if(F.col("device_code") == i).alias(f"d{i}") for i in range(1, len(LB.DEVICES) + 1)]
-    aggs += [F.count_if(F.col("hour") == h).alias(f"h{h + 1}") for h in range(24)]
-    agg = ev.groupBy("individual_id").agg(*aggs)
-    categorised = sum((F.col(f"c{i}") for i in range(2, len(LB.CATEGORIES) + 1)), F.col("c1"))
-    return agg.select(
+    aggs = ["count(1) AS total_engagements", "min(timestamp) AS first_engagement",
+            "max(timestamp) AS last_engagement"]
+    aggs += [f"count_if(category_code = {i}) AS c{i}" for i in range(1, len(LB.CATEGORIES) + 1)]
+    aggs += [f"count_if(device_code = {i}) AS d{i}" for i in range(1, len(LB.DEVICES) + 1)]
+    aggs += [f"count_if(hour = {h}) AS h{h + 1}" for h in range(24)]
+    agg = ev.groupBy("individual_id").agg(*[F.expr(a) for a in aggs])
+    categorised = " + ".join(f"c{i}" for i in range(1, len(LB.CATEGORIES) + 1))
+    return agg.selectExpr(
         "individual_id", "total_engagements", "first_engagement", "last_engagement",
-        categorised.alias("categorised"),
-        _rank_array("c", LB.CATEGORIES, "category").alias("categories"),
-        _rank_array("d", LB.DEVICES, "device").alias("devices"),
-        _rank_array("h", list(range(24)), "hour").alias("hours"),
+        f"{categorised} AS categorised",
+        f"{_rank_sql('c', LB.CATEGORIES, 'category')} AS categories",
+        f"{_rank_sql('d', LB.DEVICES, 'device')} AS devices",
+        f"{_rank_sql('h', list(range(24)), 'hour')} AS hours",
     )
 
 
@@ -102,24 +102,24 @@ def person_profiles(individuals: DataFrame, events: DataFrame,
     """
     agg = activity_aggregate(events)
     joined = people(individuals).join(agg, "individual_id", "left")
-    total = F.coalesce(F.col("total_engagements"), F.lit(0)).cast("long")
-    freq = F.when(F.col("total_engagements").isNull(), F.lit(0.0)).otherwise(
-        daily_frequency(F.col("total_engagements"), F.col("first_engagement"), F.col("last_engagement")))
-    empty_cat = F.array().cast("array<struct<neg:bigint,category:string,n:bigint>>")
-    cats = F.coalesce(F.col("categories"), empty_cat)
-    top = F.try_element_at(cats, F.lit(1))["category"]
-    return joined.select(
+    heavy, moderate, light = thresholds
+    days = "((floor(unix_micros(last_engagement) / 1000000) - floor(unix_micros(first_engagement) / 1000000)) / 86400D)"
+    base = joined.selectExpr(
         "individual_id",
-        total.alias("total_engagements"),
-        freq.alias("frequency_daily_avg"),
+        "CAST(coalesce(total_engagements, 0) AS BIGINT) AS total_engagements",
+        f"CASE WHEN total_engagements IS NULL THEN 0.0D ELSE total_engagements / greatest(1.0D, {days}) END"
+        " AS frequency_daily_avg",
         "first_engagement", "last_engagement",
-        F.coalesce(F.col("categorised"), F.lit(0)).alias("categorised"),
-        cats.alias("categories"),
-        "devices", "hours",
-        top.alias("top_category"),
-        LB.segment_of(top).alias("segment_primary"),
-        behavior_tier(freq, thresholds).alias("behavioral_classification"),
-    )
+        "coalesce(categorised, 0) AS categorised",
+        "coalesce(categories, CAST(array() AS array<struct<neg:bigint,category:string,n:bigint>>)) AS categories",
+        "devices", "hours")
+    return base.selectExpr(
+        "*", "try_element_at(categories, 1).category AS top_category").selectExpr(
+        "*", f"{LB.segment_sql('top_category')} AS segment_primary",
+        f"CASE WHEN frequency_daily_avg >= {float(heavy)}D THEN 'Heavy User' "
+        f"WHEN frequency_daily_avg >= {float(moderate)}D THEN 'Moderate User' "
+        f"WHEN frequency_daily_avg >= {float(light)}D THEN 'Light User' ELSE 'Churned' END"
+        " AS behavioral_classification")
 
 
 def viewership_patterns(individuals: DataFrame, events: DataFrame,

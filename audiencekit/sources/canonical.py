@@ -25,18 +25,18 @@ def first_arrivals(df: DataFrame, key: str, order: str, columns: list[str]) -> D
     Rows tied on the smallest ``order`` must be copies; each column is taken
     with ``min_by`` so fixed-width columns keep a hash aggregate.
     """
-    aggs = [F.min_by(F.col(c), F.col(order)).alias(c) for c in columns]
-    return df.groupBy(key).agg(*aggs, F.min(order).alias(order))
+    aggs = [F.expr(f"min_by(`{c}`, `{order}`) AS `{c}`") for c in columns]
+    return df.groupBy(key).agg(*aggs, F.expr(f"min(`{order}`) AS `{order}`"))
 
 
 def coded_events(events: DataFrame) -> DataFrame:
     """Content events with labels as codes: 0 = NULL or unknown, else the
     1-based position in the documented list."""
-    return events.select(
+    return events.selectExpr(
         "*",
-        LB.label_index(LB.category(), LB.CATEGORIES).alias("category_code"),
-        LB.label_index(LB.device(), LB.DEVICES).alias("device_code"),
-        LB.label_index(LB.engagement_type(), LB.ENGAGEMENT_TYPES).alias("type_code"),
+        f"CAST({LB.code_sql('content_category', LB.CATEGORIES)} AS INT) AS category_code",
+        f"CAST({LB.code_sql('device_type', LB.DEVICES)} AS INT) AS device_code",
+        f"CAST({LB.code_sql('engagement_type', LB.ENGAGEMENT_TYPES)} AS INT) AS type_code",
     )
 
 
@@ -56,8 +56,7 @@ def events_once(events: DataFrame, columns: list[str] | None = None) -> DataFram
 
 def decode(code_col: str, labels: list[str]) -> Column:
     """Documented label of a code, NULL for 0."""
-    arr = F.array(*[F.lit(x) for x in labels])
-    return F.when(F.col(code_col) > 0, F.element_at(arr, F.col(code_col)))
+    return F.expr(LB.case_sql(f"`{code_col}`", {i: x for i, x in enumerate(labels, start=1)}))
 
 
 def person_events(events: DataFrame) -> DataFrame:
