@@ -125,7 +125,11 @@ def person_profiles(individuals: DataFrame, events: DataFrame,
 def viewership_patterns(individuals: DataFrame, events: DataFrame,
                         as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """One viewing profile per person, with documented defaults."""
-    p = person_profiles(individuals, events)
+    return viewership_from_profiles(person_profiles(individuals, events), as_of)
+
+
+def viewership_from_profiles(p: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Viewing profiles from ``person_profiles`` output."""
     names = top_category_names(F.col("categories"), 3)
     return p.select(
         F.col("individual_id").alias("pattern_id"),
@@ -166,7 +170,11 @@ def audience_attributes(individuals: DataFrame, events: DataFrame, seed: int = 4
                         as_of: datetime = DEFAULT_AS_OF, thresholds=DEFAULT_THRESHOLDS) -> DataFrame:
     """One audience record per person: tier, segments, affinities, propensity
     and lifetime value."""
-    p = person_profiles(individuals, events, thresholds)
+    return attributes_from_profiles(person_profiles(individuals, events, thresholds), seed, as_of)
+
+
+def attributes_from_profiles(p: DataFrame, seed: int = 42, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Audience records from ``person_profiles`` output."""
     u = draws.uniform(seed, "propensity", F.col("individual_id"))
     prop = propensity(F.col("behavioral_classification"), u)
     cats = F.col("categories")

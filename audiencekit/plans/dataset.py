@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from audiencekit.operators.profiles import audience_attributes, viewership_patterns
+from audiencekit.operators.profiles import attributes_from_profiles, person_profiles, viewership_from_profiles
+from audiencekit.operators.sizing import reliable_checkpoint
 from audiencekit.plans import generate as G
 from audiencekit.plans.params import GenerationParams, validate
 
@@ -63,10 +64,10 @@ def generate_dataset(spark: SparkSession, places_source: DataFrame, params: Gene
         ind, counts["individuals"] = _save(G.gen_individuals(hh, p), f"{location}/individuals")
         _, counts["identity_mappings"] = _save(G.gen_identity_mappings(ind, p), f"{location}/identity_mappings")
         ev, counts["content_engagements"] = _save(G.gen_engagements(ind, p), f"{location}/content_engagements")
-        raw = G.as_raw_events(ev)
-        _, counts["viewership_patterns"] = _save(viewership_patterns(ind, raw, p.as_of),
+        prof = reliable_checkpoint(person_profiles(ind, G.as_raw_events(ev), p.thresholds))
+        _, counts["viewership_patterns"] = _save(viewership_from_profiles(prof, p.as_of),
                                                  f"{location}/viewership_patterns")
-        aa, counts["audience_attributes"] = _save(audience_attributes(ind, raw, p.seed, p.as_of, p.thresholds),
+        aa, counts["audience_attributes"] = _save(attributes_from_profiles(prof, p.seed, p.as_of),
                                                   f"{location}/audience_attributes")
         cp, counts["campaigns"] = _save(G.gen_campaigns(spark, p), f"{location}/campaigns")
         ex, counts["campaign_exposures"] = _save(

@@ -48,6 +48,8 @@ def write_table(df: DataFrame, schema: str, table: str, location: str, mode: str
         raise ValueError(f"table {schema}.{table} already exists")
     if existed and mode == "ignore":
         return existed
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite" if mode == "overwrite" else "append").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -154,8 +156,11 @@ def write_dataset(tables: dict[str, DataFrame], location: str, config: dict | No
     counts = {}
     for name, df in tables.items():
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:6]}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
         parts = (partition_by or {}).get(name)
+        observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+        if parts:
+            observed = observed.hint("rebalance", *parts)
+        writer = observed.write.mode("overwrite")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(f"{location}/{name}")

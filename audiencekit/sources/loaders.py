@@ -41,6 +41,9 @@ def write_split(tagged: DataFrame, location: str, key: str, columns: list[str],
     out = tagged.select(*columns, "reason",
                         F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
                         .alias("outcome"))
+    # Rebalance on the partition columns: each task writes few folders, and
+    # AQE splits a large partition value across tasks instead of one task.
+    out = out.hint("rebalance", "outcome", *parts)
     out.write.mode("overwrite").partitionBy("outcome", *parts).parquet(location)
     spark = tagged.sparkSession
     schema = tagged.select(*columns, "reason").schema
