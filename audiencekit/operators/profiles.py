@@ -47,7 +47,7 @@ def _rank_sql(prefix: str, labels: list, value_field: str) -> str:
     return f"filter(array_sort(array({items})), x -> x.n > 0)"
 
 
-def activity_aggregate(events: DataFrame) -> DataFrame:
+def activity_aggregate(events: DataFrame, unique: bool = False) -> DataFrame:
     """Per person with events: counts, times and label rankings.
 
     ``events`` is raw content events; they are deduplicated first.  Output:
@@ -56,7 +56,7 @@ def activity_aggregate(events: DataFrame) -> DataFrame:
     struct<neg,category,n>), devices (ranked struct<neg,device,n>) and hours
     (ranked struct<neg,hour,n>).
     """
-    ev = person_events(events).select(
+    ev = person_events(events, unique).select(
         "individual_id", "timestamp", "category_code", "device_code",
         utc_hour("timestamp").alias("hour"))
     aggs = ["count(1) AS total_engagements", "min(timestamp) AS first_engagement",
@@ -94,13 +94,13 @@ def top_category_names(categories: Column, k: int) -> Column:
 
 
 def person_profiles(individuals: DataFrame, events: DataFrame,
-                    thresholds=DEFAULT_THRESHOLDS) -> DataFrame:
+                    thresholds=DEFAULT_THRESHOLDS, unique_events: bool = False) -> DataFrame:
     """Every distinct person, with activity figures and defaults for people
     without events: individual_id, total_engagements, frequency_daily_avg,
     first/last_engagement (NULL without events), categorised, categories,
     devices, hours, top_category, segment_primary, behavioral_classification.
     """
-    agg = activity_aggregate(events)
+    agg = activity_aggregate(events, unique_events)
     joined = people(individuals).join(agg, "individual_id", "left")
     heavy, moderate, light = thresholds
     days = "((floor(unix_micros(last_engagement) / 1000000) - floor(unix_micros(first_engagement) / 1000000)) / 86400D)"

@@ -64,7 +64,7 @@ def generate_dataset(spark: SparkSession, places_source: DataFrame, params: Gene
         ind, counts["individuals"] = _save(G.gen_individuals(hh, p), f"{location}/individuals")
         _, counts["identity_mappings"] = _save(G.gen_identity_mappings(ind, p), f"{location}/identity_mappings")
         ev, counts["content_engagements"] = _save(G.gen_engagements(ind, p), f"{location}/content_engagements")
-        prof = reliable_checkpoint(person_profiles(ind, G.as_raw_events(ev), p.thresholds))
+        prof = reliable_checkpoint(person_profiles(ind, G.as_raw_events(ev), p.thresholds, unique_events=True))
         _, counts["viewership_patterns"] = _save(viewership_from_profiles(prof, p.as_of),
                                                  f"{location}/viewership_patterns")
         aa, counts["audience_attributes"] = _save(attributes_from_profiles(prof, p.seed, p.as_of),

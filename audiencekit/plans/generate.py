@@ -232,7 +232,7 @@ def gen_engagements(individuals: DataFrame, p: GenerationParams,
                                                * F.lit(p.duration_max - p.duration_min))).cast("int")
     ev = ev.select(
         "event_id", "individual_id",
-        F.format_string("content_%010d", F.floor(_u(p, "ev_content", key) * F.lit(pool)).cast("long"))
+        F.concat(F.lit("content_"), F.lpad(F.floor(_u(p, "ev_content", key) * F.lit(pool)).cast("string"), 10, "0"))
         .alias("content_id"),
         _event_time(p, key).alias("timestamp"),
         etype.alias("engagement_type"),

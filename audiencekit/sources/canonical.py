@@ -59,9 +59,13 @@ def decode(code_col: str, labels: list[str]) -> Column:
     return F.expr(LB.case_sql(f"`{code_col}`", {i: x for i, x in enumerate(labels, start=1)}))
 
 
-def person_events(events: DataFrame) -> DataFrame:
-    """First-arrived events that name a person."""
-    return events_once(events).where(F.col("individual_id").isNotNull())
+def person_events(events: DataFrame, unique: bool = False) -> DataFrame:
+    """First-arrived events that name a person.
+
+    ``unique=True`` states that every event_id occurs once (as in generated
+    tables), so the dedupe shuffle is skipped."""
+    once = coded_events(events) if unique else events_once(events)
+    return once.where(F.col("individual_id").isNotNull())
 
 
 def people(individuals: DataFrame) -> DataFrame:
