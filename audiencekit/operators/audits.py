@@ -12,12 +12,13 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 from pyspark.sql import types as T
 
 from audiencekit.functions import labels as LB
 from audiencekit.functions.timeutil import MICROS_PER_DAY, date_start_micros, in_period
 from audiencekit.operators.sizing import small_side
-from audiencekit.sources.canonical import decode, events_once, exposures_once, responses_once
+from audiencekit.sources.canonical import events_once, exposures_once, responses_once
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -120,7 +121,6 @@ def distribution_fit(checks: list[tuple[str, DataFrame, str, dict[str, float]]],
 
     ``checks`` holds (column_name, one-row-per-unit DataFrame, label column,
     expected weights).  Labels are taken as stored; NULL is its own label."""
-    from pyspark.sql import Window
     parts = []
     for name, df, col, weights in checks:
         obs = df.groupBy(F.col(col).alias("label")).agg(F.count(F.lit(1)).cast("double").alias("n"))
@@ -215,10 +215,6 @@ def orphan_rate_estimate(events: DataFrame, individuals: DataFrame, fraction: fl
                       .alias("estimated_rate"))
 
 
-def _rule(table: str, rule: str, checked: Column, violated: Column) -> tuple:
-    return table, rule, checked, violated
-
-
 def _rules_agg(df: DataFrame, table: str, rules: list[tuple[str, Column]]) -> DataFrame:
     aggs = []
     for i, (_, bad) in enumerate(rules):
@@ -268,7 +264,6 @@ def constraint_audit(t: dict[str, DataFrame]) -> DataFrame:
     parts.append(_rules_agg(pair, "identity_mappings", [("unique (type, value)", F.col("links") > 1)]))
 
     ev = events_once(t["content_engagements"])
-    ev = ev.select("*", decode("type_code", LB.ENGAGEMENT_TYPES).alias("etype"))
     is_view = F.col("type_code") == 1
     parts.append(_rules_agg(ev, "content_engagements", [
         ("known engagement_type", F.col("type_code") == 0),
@@ -324,3 +319,9 @@ def constraint_audit(t: dict[str, DataFrame]) -> DataFrame:
             | (F.abs(F.col("time_to_conversion_hours") - diff_h) > F.lit(1e-6)))),
     ]))
     return union_all(parts)
+
+
+def range_filter(df: DataFrame, column: str, lo, hi) -> DataFrame:
+    """Rows whose ``column`` lies within [lo, hi], bounds included; a pushed
+    filter, so Parquet scans skip row groups outside the range."""
+    return df.where(F.col(column).between(lo, hi))

@@ -271,3 +271,25 @@ def test_config_validation():
     p = from_config({"exposure_rate": 0.5, "events_per_person": 20})
     assert p.reach == 0.5 and p.events_mean == 20
     _ = math
+
+
+@pytest.mark.parametrize("pattern", ["uniform", "weekly", "seasonal"])
+def test_event_time_patterns(spark, pattern):
+    people = spark.range(1, 3001).select((F.col("id") * 16).alias("individual_id"))
+    p = GenerationParams(temporal_pattern=pattern, time_period_days=28)
+    df = G.gen_engagements(people, p)
+    as_of = 1711929600
+    m = F.unix_timestamp("timestamp")
+    assert df.where((m < as_of - 28 * 86400) | (m >= as_of)).count() == 0
+    if pattern == "weekly":
+        weekend = df.where(F.dayofweek("timestamp").isin(1, 7)).count() / df.count()
+        assert abs(weekend - 0.4) <= 0.02
+    if pattern == "uniform":
+        days = df.groupBy(F.to_date("timestamp")).count().collect()
+        assert len(days) in (28, 29)
+
+
+def test_range_filter_keeps_bounds(spark):
+    from audiencekit.operators.audits import range_filter
+    df = spark.createDataFrame([(v,) for v in (0, 1, 5, 10, 11, None)], "v int")
+    assert sorted(r.v for r in range_filter(df, "v", 1, 10).collect()) == [1, 5, 10]
