@@ -1,8 +1,6 @@
 """Laws of the generators: exact counts, bounds, shares, keys and
 repeatability under another partitioning."""
 
-import math
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,9 +10,6 @@ from audiencekit.plans.params import GenerationParams, from_config, validate
 from audiencekit.sources.tables import read_table
 from tests.conftest import data_root
 
-ROOT = None
-
-
 @pytest.fixture(scope="module")
 def root():
     return data_root("sf0.01")
@@ -166,13 +161,11 @@ def test_exposures(spark, root):
     assert df.groupBy("individual_id", "campaign_id").count().where(F.col("count") > 1).count() == 0
     camp = read_table(spark, root, "campaigns")
     j = df.join(camp.select("campaign_id", "start_date", "end_date", "channels"), "campaign_id")
-    m = F.unix_timestamp("exposure_timestamp")
     assert j.where((F.col("exposure_timestamp") < F.col("start_date").cast("timestamp"))
                    | (F.col("exposure_timestamp") >= F.date_add("end_date", 1).cast("timestamp"))).count() == 0
     assert j.where(F.col("end_date") < F.col("start_date")).count() == 0
     assert df.where(~F.col("frequency").between(1, 10)).count() == 0
     assert df.where(F.col("cost").isNull()).count() == 0
-    _ = m
 
 
 def test_responses_and_outcomes(spark, root):
@@ -270,7 +263,6 @@ def test_config_validation():
         validate(GenerationParams(age_min=17))
     p = from_config({"exposure_rate": 0.5, "events_per_person": 20})
     assert p.reach == 0.5 and p.events_mean == 20
-    _ = math
 
 
 @pytest.mark.parametrize("pattern", ["uniform", "weekly", "seasonal"])
