@@ -16,7 +16,7 @@ from pyspark.sql import Window
 from pyspark.sql import types as T
 
 from audiencekit.functions import labels as LB
-from audiencekit.functions.timeutil import MICROS_PER_DAY, date_start_micros, in_period
+from audiencekit.functions.timeutil import MICROS_PER_DAY, PERIOD_END, PERIOD_START, epoch_micros
 from audiencekit.operators.sizing import small_side
 from audiencekit.sources.canonical import events_once, exposures_once, responses_once
 
@@ -215,15 +215,18 @@ def orphan_rate_estimate(events: DataFrame, individuals: DataFrame, fraction: fl
                       .alias("estimated_rate"))
 
 
-def _rules_agg(df: DataFrame, table: str, rules: list[tuple[str, Column]]) -> DataFrame:
-    aggs = []
-    for i, (_, bad) in enumerate(rules):
-        aggs.append(F.count_if(F.coalesce(bad, F.lit(False))).alias(f"v{i}"))
-    stats = df.agg(F.count(F.lit(1)).alias("checked"), *aggs)
-    rows = [F.struct(F.lit(table).alias("table_name"), F.lit(name).alias("rule"),
-                     F.col("checked").alias("checked_rows"), F.col(f"v{i}").alias("violations"))
-            for i, (name, _) in enumerate(rules)]
-    return stats.select(F.inline(F.array(*rows)))
+def _rules_agg(df: DataFrame, table: str, rules: list[tuple[str, str]]) -> DataFrame:
+    """One aggregate counting the rows that break each rule (a SQL condition;
+    a NULL condition counts as passing), reshaped to one row per rule."""
+    aggs = [F.expr("count(1) AS checked")]
+    aggs += [F.expr(f"count_if(coalesce({bad}, false)) AS v{i}") for i, (_, bad) in enumerate(rules)]
+    stats = df.agg(*aggs)
+    rows = ", ".join(f"{LB._quote(table)}, {LB._quote(name)}, checked, v{i}" for i, (name, _) in enumerate(rules))
+    return stats.selectExpr(f"stack({len(rules)}, {rows}) AS (table_name, rule, checked_rows, violations)")
+
+
+def _unknown(column: str, labels) -> str:
+    return f"({column} IS NULL OR {column} NOT IN ({', '.join(LB._quote(x) for x in labels)}))"
 
 
 def constraint_audit(t: dict[str, DataFrame]) -> DataFrame:
@@ -232,91 +235,81 @@ def constraint_audit(t: dict[str, DataFrame]) -> DataFrame:
     Row rules of a table are one aggregate over one copy per key; cross-table
     rules are equi-joins.  Output: table_name, rule, checked_rows, violations.
     """
-    def known(col, labels):
-        return F.col(col).isNull() | ~F.col(col).isin(*labels)
-
-    hh = t["households"].distinct()
-    parts = [_rules_agg(hh, "households", [
-        ("household_id not null", F.col("household_id").isNull()),
-        ("household_size in 1-10", ~F.col("household_size").between(1, 10)),
-        ("known income_bracket", known("income_bracket", LB.INCOME_BRACKETS)),
-        ("known housing_type", known("housing_type", LB.HOUSING_TYPES)),
-        ("two-letter state", ~F.coalesce(F.col("location_state").rlike("^[A-Z]{2}$"), F.lit(False))),
-        ("five-digit zip", ~F.coalesce(F.col("location_zip").rlike("^[0-9]{5}$"), F.lit(False))),
+    day = MICROS_PER_DAY
+    parts = [_rules_agg(t["households"].distinct(), "households", [
+        ("household_id not null", "household_id IS NULL"),
+        ("household_size in 1-10", "NOT household_size BETWEEN 1 AND 10"),
+        ("known income_bracket", _unknown("income_bracket", LB.INCOME_BRACKETS)),
+        ("known housing_type", _unknown("housing_type", LB.HOUSING_TYPES)),
+        ("two-letter state", "NOT coalesce(location_state RLIKE '^[A-Z]{2}$', false)"),
+        ("five-digit zip", "NOT coalesce(location_zip RLIKE '^[0-9]{5}$', false)"),
     ])]
-    ind = t["individuals"].distinct()
-    parts.append(_rules_agg(ind, "individuals", [
-        ("individual_id not null", F.col("individual_id").isNull()),
-        ("age in 18-100", F.col("age").isNull() | ~F.col("age").between(18, 100)),
-        ("known gender", known("gender", LB.GENDERS)),
-        ("known education", known("education", LB.EDUCATION_LEVELS)),
-        ("known employment_status", known("employment_status", LB.EMPLOYMENT_STATUSES)),
+    parts.append(_rules_agg(t["individuals"].distinct(), "individuals", [
+        ("individual_id not null", "individual_id IS NULL"),
+        ("age in 18-100", "age IS NULL OR NOT age BETWEEN 18 AND 100"),
+        ("known gender", _unknown("gender", LB.GENDERS)),
+        ("known education", _unknown("education", LB.EDUCATION_LEVELS)),
+        ("known employment_status", _unknown("employment_status", LB.EMPLOYMENT_STATUSES)),
     ]))
     im = t["identity_mappings"].distinct()
     parts.append(_rules_agg(im, "identity_mappings", [
-        ("known identifier_type", known("identifier_type", LB.IDENTIFIER_TYPES)),
-        ("last_seen >= first_seen", F.col("last_seen") < F.col("first_seen")),
+        ("known identifier_type", _unknown("identifier_type", LB.IDENTIFIER_TYPES)),
+        ("last_seen >= first_seen", "last_seen < first_seen"),
     ]))
-    per_person = im.groupBy("individual_id").agg(F.countDistinct("mapping_id").alias("links"))
-    parts.append(_rules_agg(per_person, "identity_mappings", [
-        ("2-15 links per person", ~F.col("links").between(2, 15))]))
-    pair = im.groupBy("identifier_type", "identifier_value").agg(F.countDistinct("mapping_id").alias("links"))
-    parts.append(_rules_agg(pair, "identity_mappings", [("unique (type, value)", F.col("links") > 1)]))
-
-    ev = events_once(t["content_engagements"])
-    is_view = F.col("type_code") == 1
-    parts.append(_rules_agg(ev, "content_engagements", [
-        ("known engagement_type", F.col("type_code") == 0),
-        ("known device_type", F.col("device_code") == 0),
-        ("known content_category", F.col("category_code") == 0),
-        ("individual_id not null", F.col("individual_id").isNull()),
-        ("timestamp within period", ~in_period("timestamp")),
-        ("duration >= 0", F.col("duration_seconds") < 0),
+    per_person = im.groupBy("individual_id").agg(F.expr("count(DISTINCT mapping_id) AS links"))
+    parts.append(_rules_agg(per_person, "identity_mappings", [("2-15 links per person", "NOT links BETWEEN 2 AND 15")]))
+    pair = im.groupBy("identifier_type", "identifier_value").agg(F.expr("count(DISTINCT mapping_id) AS links"))
+    parts.append(_rules_agg(pair, "identity_mappings", [("unique (type, value)", "links > 1")]))
+    start, end = epoch_micros(PERIOD_START), epoch_micros(PERIOD_END)
+    parts.append(_rules_agg(events_once(t["content_engagements"]), "content_engagements", [
+        ("known engagement_type", "type_code = 0"),
+        ("known device_type", "device_code = 0"),
+        ("known content_category", "category_code = 0"),
+        ("individual_id not null", "individual_id IS NULL"),
+        ("timestamp within period", f"NOT (unix_micros(timestamp) >= {start} AND unix_micros(timestamp) < {end})"),
+        ("duration >= 0", "duration_seconds < 0"),
         ("duration present exactly for views",
-         (is_view & F.col("duration_seconds").isNull()) | (~is_view & F.col("duration_seconds").isNotNull())),
+         "(type_code = 1 AND duration_seconds IS NULL) OR (type_code <> 1 AND duration_seconds IS NOT NULL)"),
     ]))
     cp = t["campaigns"]
     known_segments = LB.DEFAULT_SEGMENTS + ["Lifestyle Enthusiast", "Learner", "Finance"]
+    segs = ", ".join(LB._quote(x) for x in known_segments)
+    chans = ", ".join(LB._quote(x) for x in LB.CHANNELS)
     parts.append(_rules_agg(cp, "campaigns", [
-        ("end_date >= start_date", F.col("end_date") < F.col("start_date")),
-        ("budget > 0", F.col("budget") <= 0),
-        ("known target segments",
-         F.exists(F.col("target_segment"), lambda s: ~s.isin(*known_segments))),
-        ("at least one channel", F.size(F.col("channels")) < 1),
-        ("known channels", F.exists(F.col("channels"), lambda s: ~s.isin(*LB.CHANNELS))),
+        ("end_date >= start_date", "end_date < start_date"),
+        ("budget > 0", "budget <= 0"),
+        ("known target segments", f"exists(target_segment, s -> NOT s IN ({segs}))"),
+        ("at least one channel", "size(channels) < 1"),
+        ("known channels", f"exists(channels, s -> NOT s IN ({chans}))"),
     ]))
     ex = exposures_once(t["campaign_exposures"], ["individual_id", "campaign_id", "exposure_timestamp",
                                                    "channel", "frequency", "cost"])
     plan = small_side(cp.select("campaign_id", "start_date", "end_date", "channels"))
-    exj = ex.join(plan, "campaign_id", "left")
-    m = F.unix_micros("exposure_timestamp")
-    parts.append(_rules_agg(exj, "campaign_exposures", [
-        ("frequency > 0", F.col("frequency") <= 0),
-        ("cost >= 0", F.col("cost") < 0),
-        ("cost present", F.col("cost").isNull()),
-        ("within campaign flight", F.col("start_date").isNotNull() & (
-            (m < date_start_micros("start_date")) | (m >= date_start_micros("end_date") + F.lit(MICROS_PER_DAY)))),
-        ("channel is one of the campaign's", F.col("start_date").isNotNull() & ~F.coalesce(
-            F.array_contains(F.col("channels"), F.col("channel")), F.lit(False))),
+    flight = (f"start_date IS NOT NULL AND (unix_micros(exposure_timestamp) < unix_date(start_date) * {day}L "
+              f"OR unix_micros(exposure_timestamp) >= (unix_date(end_date) + 1) * {day}L)")
+    parts.append(_rules_agg(ex.join(plan, "campaign_id", "left"), "campaign_exposures", [
+        ("frequency > 0", "frequency <= 0"),
+        ("cost >= 0", "cost < 0"),
+        ("cost present", "cost IS NULL"),
+        ("within campaign flight", flight),
+        ("channel is one of the campaign's",
+         "start_date IS NOT NULL AND NOT coalesce(array_contains(channels, channel), false)"),
     ]))
     rs = responses_once(t["response_events"], ["individual_id", "campaign_id", "exposure_id", "response_type",
                                                 "response_timestamp", "exposure_timestamp",
                                                 "time_to_conversion_hours", "value"])
-    exk = ex.select(F.col("exposure_id").alias("x_id"), F.col("individual_id").alias("x_person"),
-                    F.col("campaign_id").alias("x_campaign"))
+    exk = ex.selectExpr("exposure_id AS x_id", "individual_id AS x_person", "campaign_id AS x_campaign")
     rj = rs.join(exk, rs["exposure_id"] == exk["x_id"], "left")
-    has_exp = F.col("exposure_id").isNotNull()
-    diff_h = (F.unix_micros("response_timestamp") - F.unix_micros("exposure_timestamp")) / F.lit(3_600_000_000.0)
+    hours = "(unix_micros(response_timestamp) - unix_micros(exposure_timestamp)) / 3600000000D"
     parts.append(_rules_agg(rj, "response_events", [
-        ("known response_type", known("response_type", LB.RESPONSE_TYPES)),
-        ("value >= 0", F.col("value") < 0),
-        ("not before exposure", F.col("response_timestamp") < F.col("exposure_timestamp")),
-        ("same person and campaign as exposure", has_exp & (
-            F.col("x_id").isNull() | (F.col("x_person") != F.col("individual_id"))
-            | (F.col("x_campaign") != F.col("campaign_id")))),
-        ("hours equal the time difference", F.col("exposure_timestamp").isNotNull() & (
-            F.col("time_to_conversion_hours").isNull()
-            | (F.abs(F.col("time_to_conversion_hours") - diff_h) > F.lit(1e-6)))),
+        ("known response_type", _unknown("response_type", LB.RESPONSE_TYPES)),
+        ("value >= 0", "value < 0"),
+        ("not before exposure", "response_timestamp < exposure_timestamp"),
+        ("same person and campaign as exposure",
+         "exposure_id IS NOT NULL AND (x_id IS NULL OR x_person <> individual_id OR x_campaign <> campaign_id)"),
+        ("hours equal the time difference",
+         f"exposure_timestamp IS NOT NULL AND (time_to_conversion_hours IS NULL "
+         f"OR abs(time_to_conversion_hours - {hours}) > 1e-6D)"),
     ]))
     return union_all(parts)
 
