@@ -283,3 +283,37 @@ def lookalike_audience(spark: SparkSession, root: str) -> DataFrame:
     """Per campaign, the 100 unexposed people most like its converters."""
     return M.lookalike_audience(_t(spark, root, "campaign_exposures"), _t(spark, root, "response_events"),
                                 _t(spark, root, "individuals"), _t(spark, root, "content_engagements"))
+
+
+def incremental_reach_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign and flight day: new people reached and cumulative reach."""
+    return C.incremental_reach_curve(_t(spark, root, "campaigns"), _t(spark, root, "campaign_exposures"))
+
+
+INCREMENTAL_REACH_CURVE_SQL = f"""
+WITH {EXPOSURES_ONCE},
+days AS (SELECT campaign_id, start_date,
+                CAST(unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS DATE) AS day
+         FROM campaigns WHERE end_date >= start_date),
+f AS (SELECT campaign_id, {utc_date_sql('min(exposure_timestamp)')} AS first_day
+      FROM exposures_once WHERE individual_id IS NOT NULL GROUP BY campaign_id, individual_id),
+n AS (SELECT f.campaign_id, greatest(f.first_day, s.start_date) AS day, count(*) AS new_people
+      FROM f JOIN (SELECT DISTINCT campaign_id, start_date FROM days) s USING (campaign_id) GROUP BY 1, 2)
+SELECT d.campaign_id, d.day, coalesce(n.new_people, 0) AS new_people,
+       sum(coalesce(n.new_people, 0)) OVER (PARTITION BY d.campaign_id ORDER BY d.day) AS cumulative_reach
+FROM days d LEFT JOIN n USING (campaign_id, day)
+"""
+
+
+def frequency_cap_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Per campaign and day: people over a daily cap of 10 impressions."""
+    return C.frequency_cap_violations(_t(spark, root, "campaign_exposures"))
+
+
+FREQUENCY_CAP_VIOLATIONS_SQL = f"""
+WITH {EXPOSURES_ONCE},
+p AS (SELECT campaign_id, {utc_date_sql('exposure_timestamp')} AS day, individual_id, sum(frequency) AS imp
+      FROM exposures_once WHERE individual_id IS NOT NULL GROUP BY 1, 2, 3)
+SELECT campaign_id, day, count(*) AS people_over_cap, sum(imp - 10) AS impressions_over_cap
+FROM p WHERE imp > 10 GROUP BY 1, 2
+"""

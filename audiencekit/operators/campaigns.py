@@ -249,3 +249,40 @@ def target_audience(campaigns: DataFrame, segments: DataFrame) -> DataFrame:
     people = segments.select("individual_id", "segment_primary",
                              F.lower(F.col("segment_primary")).alias("seg_key"))
     return people.join(targets, "seg_key").select("campaign_id", "individual_id", "segment_primary")
+
+
+def incremental_reach_curve(campaigns: DataFrame, exposures: DataFrame) -> DataFrame:
+    """Per campaign and flight day: people reached for the first time that
+    day and distinct people reached up to and including it.
+
+    Each (campaign, person) contributes its first exposure date once (a hash
+    aggregate), so the running sum over the plan's days counts distinct
+    people without any distinct-count window."""
+    days = campaigns.where(F.col("end_date") >= F.col("start_date")).select(
+        "campaign_id", "start_date", F.explode(F.sequence("start_date", "end_date")).alias("day"))
+    first = (exposures_once(exposures, ["campaign_id", "individual_id", "exposure_timestamp"])
+             .where(F.col("individual_id").isNotNull())
+             .groupBy("campaign_id", "individual_id").agg(F.min("exposure_timestamp").alias("t"))
+             .select("campaign_id", utc_date("t").alias("first_day")))
+    plan = small_side(days.select("campaign_id", "start_date").distinct())
+    dated = first.join(plan, "campaign_id").select(
+        "campaign_id", F.greatest(F.col("first_day"), F.col("start_date")).alias("day"))
+    new = dated.groupBy("campaign_id", "day").agg(F.count(F.lit(1)).alias("new_people"))
+    j = days.join(new, ["campaign_id", "day"], "left")
+    w = Window.partitionBy("campaign_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    n = F.coalesce(F.col("new_people"), F.lit(0)).cast("long")
+    return j.select("campaign_id", "day", n.alias("new_people"), F.sum(n).over(w).cast("long").alias("cumulative_reach"))
+
+
+def frequency_cap_violations(exposures: DataFrame, daily_cap: int = 10) -> DataFrame:
+    """Per campaign and UTC day: people who received more than ``daily_cap``
+    impressions (summed frequency) of the campaign that day, and the
+    impressions above the cap."""
+    per = (exposures_once(exposures, ["campaign_id", "individual_id", "exposure_timestamp", "frequency"])
+           .where(F.col("individual_id").isNotNull())
+           .groupBy("campaign_id", utc_date("exposure_timestamp").alias("day"), "individual_id")
+           .agg(F.sum("frequency").alias("impressions")))
+    over = per.where(F.col("impressions") > F.lit(daily_cap))
+    return over.groupBy("campaign_id", "day").agg(
+        F.count(F.lit(1)).alias("people_over_cap"),
+        F.sum(F.col("impressions") - F.lit(daily_cap)).cast("long").alias("impressions_over_cap"))

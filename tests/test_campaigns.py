@@ -18,6 +18,8 @@ CASES = [
     (J.attributed_revenue_by_campaign, J.ATTRIBUTED_REVENUE_BY_CAMPAIGN_SQL),
     (J.household_rollup, J.HOUSEHOLD_ROLLUP_SQL),
     (J.segment_demographics, J.SEGMENT_DEMOGRAPHICS_SQL),
+    (J.incremental_reach_curve, J.INCREMENTAL_REACH_CURVE_SQL),
+    (J.frequency_cap_violations, J.FREQUENCY_CAP_VIOLATIONS_SQL),
 ]
 
 
