@@ -1,4 +1,4 @@
-"""Comparison of Spark results with DuckDB reference SQL."""
+"""Comparison of Spark results with DuckDB SQL stating the expected result."""
 
 from __future__ import annotations
 
