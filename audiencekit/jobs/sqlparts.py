@@ -1,4 +1,4 @@
-"""Fragments of the DuckDB SQL stating the expected result that the job modules share.
+"""Shared fragments of the DuckDB SQL that states each job's expected result.
 
 Each job module keeps, beside its Spark job, a SQL statement that states the
 same result over the raw tables registered as views under their names; the
