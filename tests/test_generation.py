@@ -285,3 +285,30 @@ def test_range_filter_keeps_bounds(spark):
     from audiencekit.operators.audits import range_filter
     df = spark.createDataFrame([(v,) for v in (0, 1, 5, 10, 11, None)], "v int")
     assert sorted(r.v for r in range_filter(df, "v", 1, 10).collect()) == [1, 5, 10]
+
+
+def test_chain_repeatable_under_other_partitioning(spark, root):
+    """People, links, events, exposures and responses come out the same with
+    a different number of input partitions and shuffle partitions."""
+    from audiencekit.plans.dataset import same_rows
+
+    def chain(parts):
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+        p = GenerationParams(num_households=400)
+        hh = G.gen_households(spark, G.valid_places(read_table(spark, root, "households")), p).repartition(parts)
+        ind = G.gen_individuals(hh, p)
+        ev = G.gen_engagements(ind.repartition(parts), p)
+        seg = ind.select("individual_id", F.lit("Sports Fan").alias("segment_primary"))
+        ex = G.gen_exposures(seg, read_table(spark, root, "campaigns"), p.with_(targeting="all"))
+        props = ind.select("individual_id", F.lit(0.5).alias("propensity_to_convert"))
+        rs = G.gen_responses(ex, props, p)
+        return [df.cache() for df in (hh, ind, G.gen_identity_mappings(ind, p), ev, ex, rs)]
+
+    try:
+        a = chain(3)
+        b = chain(11)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    for x, y in zip(a, b):
+        assert x.count() == y.count() and same_rows(x, y)
+    assert b[4].count() > 0 and b[5].count() > 0
