@@ -248,3 +248,14 @@ reach(src, dst) AS (SELECT src, dst FROM edges
 lab AS (SELECT src AS individual_id, min(dst) AS cluster_id FROM reach GROUP BY 1)
 SELECT individual_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM lab
 """
+
+
+def identity_graph_stats(spark: SparkSession, root: str) -> DataFrame:
+    """How many identity clusters (and people) there are of each size."""
+    return I.cluster_size_distribution(I.identity_clusters(_t(spark, root, "identity_mappings")))
+
+
+IDENTITY_GRAPH_STATS_SQL = IDENTITY_CLUSTERS_SQL.replace(
+    "SELECT individual_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM lab",
+    """, c AS (SELECT cluster_id, count(*) AS cluster_size FROM lab GROUP BY cluster_id)
+SELECT cluster_size, count(*) AS clusters, sum(cluster_size) AS people FROM c GROUP BY cluster_size""")

@@ -83,3 +83,10 @@ def identity_clusters(mappings: DataFrame, max_rounds: int = 64) -> DataFrame:
             return labels.join(sizes, "label").select(
                 "individual_id", F.col("label").alias("cluster_id"), "cluster_size")
     raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
+
+
+def cluster_size_distribution(clusters: DataFrame) -> DataFrame:
+    """Clusters and people per cluster size, from ``identity_clusters`` output."""
+    sizes = clusters.select("cluster_id", "cluster_size").distinct()
+    return sizes.groupBy("cluster_size").agg(
+        F.count(F.lit(1)).alias("clusters"), F.sum("cluster_size").cast("long").alias("people"))

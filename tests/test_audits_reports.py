@@ -29,6 +29,7 @@ CASES = [
     (JR.resolve_identity, JR.RESOLVE_IDENTITY_SQL, False),
     (JR.converter_devices, JR.CONVERTER_DEVICES_SQL, False),
     (JR.identity_clusters, JR.IDENTITY_CLUSTERS_SQL, False),
+    (JR.identity_graph_stats, JR.IDENTITY_GRAPH_STATS_SQL, False),
 ]
 
 
