@@ -10,6 +10,7 @@ equal those of the whole text.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterable
 from functools import lru_cache
@@ -18,7 +19,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Cuts held by one Python worker, about 150 bytes each; the table is emptied when it is full.
-MOST_CUTS = 1_000_000
+MOST_CUTS = 500_000
 _ODD_BLANK = re.compile(r" (?:\s|\Z)")
 _CUT = re.compile(r" (?=\S)")
 _LATIN_WORD = re.compile(r"( ?)([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
@@ -104,3 +105,9 @@ def _loaded(content: str) -> CutTokenizer:
 def tokenizer(content: str) -> Callable[[Iterable[str | None]], list[bytes]]:
     """The encoder of a tokenizer file's text; each Python worker keeps it from task to task."""
     return _loaded(content).encode
+
+
+def tokenizer_content(name: str, path: str | None = None) -> str:
+    """Text of the tokenizer file ``path``, or of ``name`` in the folder that TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        return f.read()
