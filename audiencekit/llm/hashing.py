@@ -19,7 +19,6 @@ _FOLDED_KEYS[65:91] = _BYTE_KEYS[97:123]
 _BASE = int(_RANDOM.integers(0, 2**63, dtype=np.uint64)) * 8 + 5
 _BLANK = np.zeros(256, bool)
 _BLANK[[32, *range(9, 14)]] = True
-_NEWLINE = np.arange(256) == 10
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -52,7 +51,7 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return held[at[0] : at[-1]], at - at[0]
 
 
-def _stretches(data: np.ndarray, gap: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def stretches(data: np.ndarray, gap: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each run without gap bytes; runs also end at ``cuts``."""
     inside = ~gap[data]
     edge = np.zeros(len(data) + 1, bool)
@@ -63,11 +62,16 @@ def _stretches(data: np.ndarray, gap: np.ndarray, cuts: np.ndarray) -> tuple[np.
     return np.flatnonzero(after & (edge | ~before)), np.flatnonzero(before & (edge | ~after))
 
 
-def _hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(keys[data] * _power_table(_BASE, len(data) + 1)[: len(data)], out=sums[1:])
-    back = _power_table(pow(_BASE, -1, 2**64), len(data) + 1)
-    return mixed((sums[ends] - sums[starts]) * back[starts])
+class StretchHashes:
+    """Hashes of any stretches of ``data``."""
+
+    def __init__(self, data: np.ndarray, keys: np.ndarray = _BYTE_KEYS):
+        self._sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(keys[data] * _power_table(_BASE, len(data) + 1)[: len(data)], out=self._sums[1:])
+        self._back = _power_table(pow(_BASE, -1, 2**64), len(data) + 1)
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self._sums[ends] - self._sums[starts]) * self._back[starts])
 
 
 def word_hashes(data: np.ndarray, at: np.ndarray, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
@@ -85,8 +89,8 @@ def word_hashes(data: np.ndarray, at: np.ndarray, fold: bool = True) -> tuple[np
             hi = hi + int(more[0]) if len(more) else min(hi + SLICE_BYTES, len(data))
         part = data[lo:hi]
         cuts = at[(at > lo) & (at < hi)] - lo
-        starts, ends = _stretches(part, _BLANK, cuts)
-        found.append(_hash_runs(part, starts, ends, keys))
+        starts, ends = stretches(part, _BLANK, cuts)
+        found.append(StretchHashes(part, keys).of(starts, ends))
         firsts.append(starts + lo)
         lo = hi
     if not found:

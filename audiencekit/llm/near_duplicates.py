@@ -6,12 +6,8 @@ circularly by k, orders them for coordinate k.  Documents that agree on a band
 of coordinates are candidates; a candidate pair is linked only when the full
 sets are similar enough.
 
-Large groups don't give a row for each pair.  Documents with equal sets are
-one node.  In a band bucket each node is first compared with the bucket's
-smallest node only.  Buckets that still hold several components are then
-compared in full: small ones pair by pair, crowded ones in blocks of bounded
-size, where a matrix product counts the shingles that any two sets share and
-each node gives one row at most.
+Documents with equal sets are one node, and 128 bits of the signature sort out
+most unlikely pairs.
 """
 
 from __future__ import annotations
@@ -24,9 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from audiencekit.llm.candidate_links import joined_items, linked_groups
 from audiencekit.llm.hashing import mixed, text_bytes, word_hashes
 from audiencekit.llm.tables import table
-from audiencekit.operators.components import connected_components
 from audiencekit.operators.sizing import reliable_checkpoint
 
 SHINGLE_WORDS = 5
@@ -34,9 +30,6 @@ COORDINATES = 128
 # A pair of similarity 0.85 shares no band once in two million pairs, one of
 # 0.8 once in 20,000.
 BANDS, ROWS = 25, 5
-# Nodes of a bucket that are compared pair by pair, and nodes of a block of a larger one.
-SMALL_BUCKET, BLOCK_NODES = 16, 512
-
 _COEFFICIENTS = np.random.default_rng(5).integers(0, 2**63, SHINGLE_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFTS = np.arange(COORDINATES, dtype=np.uint32)[:, None]
 
@@ -125,21 +118,13 @@ def _most_sketch_bits(percent: int) -> int:
     return round(COORDINATES * differ + 6 * math.sqrt(COORDINATES * differ * (1 - differ)))
 
 
-def linked_pairs(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The rows (a, b) of ``pairs`` whose full shingle sets are similar enough; ``sets`` holds (node, shingles)."""
-    with_a = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("sa")), "a")
-    both = with_a.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("sb")), "b")
-    counted = both.select("a", "b", F.size(F.array_intersect("sa", "sb")).alias("shared"),
-                          (F.size("sa") + F.size("sb")).alias("total"))
-    return counted.where(F.expr(f"100L * shared >= {percent}L * (total - shared)")).select("a", "b")
-
-
-def _joined_nodes(nodes: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """(node, smallest node it is linked with, directly or through others here) for all but the smallest."""
-    n = len(nodes)
+def _compare_sets(percent: int, group: pa.Table) -> pa.Table:
+    """Link the sets of one table; a matrix product counts the shingles that any two share."""
+    lists = group.column("shingles").combine_chunks()
+    sizes, n = np.diff(lists.offsets.to_numpy()), len(lists)
     shared = np.zeros((n, n), np.float32)
     rows = np.repeat(np.arange(n), sizes)
-    _, column, times = np.unique(shingles, return_inverse=True, return_counts=True)
+    _, column, times = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
     rows, column = rows[times[column] > 1], column[times[column] > 1]
     order = np.argsort(column, kind="stable")
     rows, column = rows[order], np.unique(column[order], return_inverse=True)[1]
@@ -148,33 +133,7 @@ def _joined_nodes(nodes: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, pe
         has = np.zeros((n, 4096), np.float32)
         has[rows[part], column[part] - lo] = 1
         shared += has @ has.T
-    linked = 100 * shared >= percent * (sizes[:, None] + sizes[None, :] - shared)
-    np.fill_diagonal(linked, True)  # what only one set holds isn't counted above
-    least = nodes.copy()
-    while True:
-        new = np.where(linked, least[None, :], np.iinfo(np.int64).max).min(axis=1)
-        if (new == least).all():
-            return nodes[least != nodes], least[least != nodes]
-        least = new
-
-
-def linked_in_blocks(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) that connect all linked nodes of each bucket, about one per node and block.
-
-    ``members`` holds (key, node, n): the nodes of each bucket and their number.
-    Nodes are dealt to blocks, and each task compares two blocks.
-    """
-    def compare(group: pa.Table) -> pa.Table:
-        lists = group.column("shingles").combine_chunks()
-        a, b = _joined_nodes(group.column("node").to_numpy(), np.diff(lists.offsets.to_numpy()),
-                             lists.flatten().to_numpy(), percent)
-        return pa.table({"a": a, "b": b})
-
-    dealt = members.withColumn("blocks", F.expr(f"int(ceil(n / {BLOCK_NODES}))"))
-    dealt = dealt.withColumn("own", F.expr("int(pmod(xxhash64(node), blocks))"))
-    dealt = dealt.select("key", "node", "own", F.expr("explode(sequence(0, blocks - 1))").alias("other"))
-    dealt = dealt.select("key", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    return dealt.join(sets, "node").groupBy("key", "i", "j").applyInArrow(compare, "a bigint, b bigint")
+    return joined_items(group.column("node").to_numpy(), 100 * shared >= percent * (sizes[:, None] + sizes - shared))
 
 
 def duplicate_groups(docs: DataFrame, percent: int = 80, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
@@ -197,38 +156,21 @@ def duplicate_groups(docs: DataFrame, percent: int = 80, text_col: str = "text",
         "doc_id", "n_shingles", F.coalesce("node", "doc_id").alias("node"))
     members = reliable_checkpoint(members)
     nodes = sketches.join(first.select(F.col("node").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    keyed = nodes.select(F.explode("bands").alias("key"), F.col("doc_id").alias("node"), "n_shingles", "bits_low", "bits_high")
-
-    least = keyed.groupBy("key").agg(F.min("node").alias("least"), F.max("node").alias("most"))
-    shared = reliable_checkpoint(keyed.join(least.where("least < most").drop("most"), "key"))
-    ends = shared.select("node", "n_shingles", "bits_low", "bits_high").dropDuplicates(["node"])
-    sets = reliable_checkpoint(texts.join(ends.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-                               .dropDuplicates(["doc_id"]).select("doc_id", "text")
-                               .mapInArrow(_sets, "node bigint, shingles array<bigint>"))
-    enough = (f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles) AND "
+    traits = nodes.select(F.col("doc_id").alias("node"), "n_shingles", "bits_low", "bits_high")
+
+    def with_sets(wanted: DataFrame) -> DataFrame:
+        named = wanted.select(F.col("node").alias("doc_id"))
+        held = texts.join(named, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select("doc_id", "text")
+        return traits.join(held.mapInArrow(_sets, "node bigint, shingles array<bigint>"), "node")
+
+    likely = (f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles) AND "
               "bit_count(x.bits_low ^ y.bits_low) + bit_count(x.bits_high ^ y.bits_high) "
               f"<= {_most_sketch_bits(percent)}")
-
-    stars = shared.where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct()
-    stars = (stars.join(ends.withColumnRenamed("node", "a").alias("x"), "a")
-             .join(ends.withColumnRenamed("node", "b").alias("y"), "b").where(enough).select("a", "b"))
-    links = reliable_checkpoint(linked_pairs(sets, stars, percent))
-    groups = connected_components(links, "a", "b")
-
-    placed = shared.drop("least").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    placed = reliable_checkpoint(placed)
-    mixed = placed.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("node").cast("decimal(38,0)")).alias("who"),
-        F.min("component").alias("c0"), F.max("component").alias("c1")).where("c0 < c1")
-    # Bands often gather the same nodes; one of such buckets is enough.
-    mixed = reliable_checkpoint(placed.join(mixed.groupBy("n", "who").agg(F.min("key").alias("key")).drop("who"), "key"))
-    small = mixed.where(f"n <= {SMALL_BUCKET}")
-    pairs = small.alias("x").join(small.alias("y"), F.expr(f"x.key = y.key AND x.component < y.component AND {enough}"))
-    pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-    crowded = mixed.where(f"n > {SMALL_BUCKET}").select("key", "node", "n")
-    rest = reliable_checkpoint(linked_pairs(sets, pairs, percent).unionByName(linked_in_blocks(crowded, sets, percent)))
-
-    groups = connected_components(links.unionByName(rest), "a", "b")
+    shared = F.size(F.array_intersect("x.shingles", "y.shingles"))
+    confirm = lambda pairs: pairs.withColumn("shared", shared).where(
+        f"100 * shared >= {percent} * (x.n_shingles + y.n_shingles - shared)")
+    groups = linked_groups(nodes.select(F.explode("bands").alias("key"), F.col("doc_id").alias("node")),
+                           with_sets, likely, confirm, lambda group: _compare_sets(percent, group))
     return members.join(groups, "node", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id"))
 
