@@ -88,11 +88,11 @@ def with_site_evidence(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     count = [F.count(F.lit(1)).alias("n"), F.sum("p_text").alias("s")]
     sections = reliable_checkpoint(scored.groupBy("site", "section").agg(*count))
     sites = sections.groupBy("site").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
-    weight = _weight(sites, str(overall))
-    sites = sites.select("site", F.expr(f"(s + {weight * overall}) / (n + {weight})").alias("site_rate"))
+    weight = _weight(sites, f"{overall}D")
+    sites = sites.select("site", F.expr(f"(s + {weight * overall}D) / (n + {weight}D)").alias("site_rate"))
     sections = sections.join(sites, "site")
     weight = _weight(sections, "site_rate")
-    rates = sections.select("site", "section", F.expr(f"(s + {weight} * site_rate) / (n + {weight})").alias("p_site"))
+    rates = sections.select("site", "section", F.expr(f"(s + {weight}D * site_rate) / (n + {weight}D)").alias("p_site"))
     good = 1 / (1 + F.exp(-(_log_odds(F.col("p_text")) - _log_odds(F.lit(overall)) + _log_odds(F.col("p_site")))))
     return scored.join(rates, ["site", "section"]).withColumn("p_good", good).withColumn("kept", F.col("p_good") >= threshold)
 
