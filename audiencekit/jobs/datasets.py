@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from audiencekit.functions.timeutil import utc_date
 from audiencekit.operators import profiles as P
+from audiencekit.operators.sizing import reliable_checkpoint
 from audiencekit.plans.dataset import generate_dataset
-from audiencekit.plans.params import GenerationParams
+from audiencekit.plans.params import GenerationParams, validate
 from audiencekit.sinks import writers as W
 from audiencekit.sources.tables import TABLE_NAMES, read_table
 
@@ -26,6 +27,7 @@ def _t(spark, root, name):
 
 def generate_dataset_run(spark: SparkSession, root: str, params: GenerationParams = GenerationParams()) -> DataFrame:
     """Generate and write the ten linked tables from the given places and plan size."""
+    validate(params)
     c = _t(spark, root, "campaigns").select("campaign_id").distinct().count()
     p = params.with_(num_campaigns=max(1, c))
     return generate_dataset(spark, _t(spark, root, "households"), p, W.run_location(spark, "generate_dataset_run"))
@@ -35,8 +37,9 @@ def refresh_audience_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Write both profile tables in full; return the per-person summary read back."""
     ind, ev = _t(spark, root, "individuals"), _t(spark, root, "content_engagements")
     loc = W.run_location(spark, "refresh_audience_profiles")
-    P.viewership_patterns(ind, ev).write.mode("overwrite").parquet(f"{loc}/viewership_patterns")
-    P.audience_attributes(ind, ev).write.mode("overwrite").parquet(f"{loc}/audience_attributes")
+    profiles = reliable_checkpoint(P.person_profiles(ind, ev))
+    P.viewership_from_profiles(profiles).write.mode("overwrite").parquet(f"{loc}/viewership_patterns")
+    P.attributes_from_profiles(profiles).write.mode("overwrite").parquet(f"{loc}/audience_attributes")
     vp = spark.read.parquet(f"{loc}/viewership_patterns")
     aa = spark.read.parquet(f"{loc}/audience_attributes")
     top = F.try_element_at(F.col("preferred_categories"), F.lit(1))

@@ -25,14 +25,12 @@ def gen_households(spark: SparkSession, root: str, params: GenerationParams = DE
     return G.gen_households(spark, G.valid_places(_t(spark, root, "households")), p)
 
 
-def market_weights(households: DataFrame, markets: int = 4) -> dict[str, float]:
-    """Weights of the ``markets`` most common well-formed cities, by their
-    share among those cities (a bounded, collected list)."""
-    places = G.valid_places(households)
-    top = (places.groupBy("location_city").agg(F.count(F.lit(1)).alias("n"))
-           .orderBy(F.col("n").desc(), F.col("location_city")).limit(markets).collect())
-    total = sum(r["n"] for r in top)
-    return {r["location_city"]: r["n"] / total for r in top}
+def market_weights(households: DataFrame) -> dict[str, float]:
+    """Each city of the well-formed places, weighted by its share of their households (one entry per city)."""
+    cities = (G.at_valid_place(households).groupBy(F.trim("location_city").alias("city"))
+              .agg(F.count_distinct("household_id").alias("n")).orderBy("city").collect())
+    total = sum(r["n"] for r in cities)
+    return {r["city"]: r["n"] / total for r in cities}
 
 
 def gen_households_by_market(spark: SparkSession, root: str, params: GenerationParams = DEFAULTS) -> DataFrame:

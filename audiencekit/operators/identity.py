@@ -3,9 +3,7 @@
 Identifier keys are (type, value), each trimmed and lower-cased.  Owners of a
 key come from one hash aggregate per key; raw signals join to that table by
 key (AQE splits a key that carries many signals).  Identity clusters are the
-connected components of people linked by shared keys, found by iterated
-min-label propagation with pointer jumping; each round is checkpointed so
-lineage stays short and a lost executor recomputes one round, not all.
+connected components of people linked by shared keys.
 """
 
 from __future__ import annotations
@@ -14,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from audiencekit.functions import labels as LB
+from audiencekit.operators.components import connected_components
 from audiencekit.operators.sizing import reliable_checkpoint
 from audiencekit.sources.canonical import responses_once
 
@@ -53,36 +52,21 @@ def converter_devices(responses: DataFrame, mappings: DataFrame, signals: DataFr
                     F.coalesce(F.col("signal_count"), F.lit(0)).alias("signal_count"))
 
 
-def identity_clusters(mappings: DataFrame, max_rounds: int = 64) -> DataFrame:
+def identity_clusters(mappings: DataFrame) -> DataFrame:
     """Connected components of people sharing an identifier key.
 
-    cluster_id is the smallest individual_id of the component.  Each round:
-    a key's label is the minimum label of its owners; a person's label
-    becomes the minimum over its keys; then labels jump to their label's
-    label.  Rounds repeat until no label changes; if that takes more than
-    ``max_rounds`` rounds the job fails rather than return partial clusters.
+    cluster_id is the smallest individual_id of the component.  The owners of
+    a key are linked with its smallest owner only, so a key shared by many
+    people gives one edge per owner.
     """
-    edges = reliable_checkpoint(person_keys(mappings))
-    labels = edges.select("individual_id").distinct().withColumn("label", F.col("individual_id"))
-    labels = reliable_checkpoint(labels)
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "individual_id").groupBy("k_type", "k_value").agg(
-            F.min("label").alias("key_label"))
-        via_keys = edges.join(key_min, ["k_type", "k_value"]).groupBy("individual_id").agg(
-            F.min("key_label").alias("cand"))
-        step = labels.join(via_keys, "individual_id", "left").select(
-            "individual_id", "label", F.least("label", F.coalesce("cand", "label")).alias("new"))
-        jump = step.select(F.col("individual_id").alias("new"), F.col("new").alias("hop"))
-        jumped = step.join(jump, "new", "left").select(
-            "individual_id", "label", F.least("new", F.coalesce("hop", "new")).alias("new"))
-        jumped = reliable_checkpoint(jumped)
-        changed = jumped.where(F.col("new") != F.col("label")).limit(1).count()
-        labels = jumped.select("individual_id", F.col("new").alias("label"))
-        if changed == 0:
-            sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-            return labels.join(sizes, "label").select(
-                "individual_id", F.col("label").alias("cluster_id"), "cluster_size")
-    raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
+    links = reliable_checkpoint(person_keys(mappings))
+    least = links.groupBy("k_type", "k_value").agg(F.min("individual_id").alias("least"))
+    edges = links.join(least, ["k_type", "k_value"]).where("individual_id != least")
+    found = connected_components(edges, "individual_id", "least").withColumnRenamed("node", "individual_id")
+    labels = links.select("individual_id").distinct().join(found, "individual_id", "left").select(
+        "individual_id", F.coalesce("component", "individual_id").alias("cluster_id"))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("individual_id", "cluster_id", "cluster_size")
 
 
 def cluster_size_distribution(clusters: DataFrame) -> DataFrame:

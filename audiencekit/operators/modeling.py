@@ -28,7 +28,7 @@ from pyspark.sql import Window
 from audiencekit.functions import labels as LB
 from audiencekit.functions.timeutil import utc_hour, utc_weekday
 from audiencekit.operators.profiles import person_profiles
-from audiencekit.operators.sizing import small_side
+from audiencekit.operators.sizing import reliable_checkpoint, small_side
 from audiencekit.sources.canonical import exposures_once, responses_once
 
 CATEGORICAL = ["channel_f", "placement_f", "frequency_f", "campaign_f", "goal_f", "hour_f", "weekday_f",
@@ -84,13 +84,14 @@ def response_propensity(exposures: DataFrame, responses: DataFrame, campaigns: D
     feats = exposure_features(exposures, campaigns, individuals, events)
     data = feats.join(response_labels(responses), "exposure_id", "left").withColumn(
         "label", F.coalesce(F.col("label"), F.lit(0.0))).withColumn("holdout", holdout)
-    indexers = [StringIndexer(inputCol=c, outputCol=c + "_i", handleInvalid="keep") for c in CATEGORICAL]
+    data = reliable_checkpoint(data)
+    indexer = StringIndexer(inputCols=CATEGORICAL, outputCols=[c + "_i" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[c + "_i" for c in CATEGORICAL], outputCols=[c + "_v" for c in CATEGORICAL],
                             handleInvalid="keep", dropLast=True)
     assembler = VectorAssembler(inputCols=[c + "_v" for c in CATEGORICAL] + NUMERIC, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
                             maxIter=max_iter, standardization=False)
-    model = Pipeline(stages=indexers + [encoder, assembler, lr]).fit(data.where(~F.col("holdout")))
+    model = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(data.where(~F.col("holdout")))
     scored = model.transform(data)
     return scored.select("exposure_id", vector_to_array("probability")[1].alias("probability"))
 

@@ -8,6 +8,8 @@ joins by shuffle.  Checkpoints go to the session's ``spark.checkpoint.dir``
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -29,8 +31,9 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set from ``spark.checkpoint.dir``.
 
-    When the session names none, the folder defaults to ``_checkpoints`` under
-    the SQL warehouse folder, which a cluster keeps on shared storage.
+    When the session names none, a local session uses ``_checkpoints`` under
+    its SQL warehouse folder; any other session fails, as its executors may
+    not share that folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -38,6 +41,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     conf = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         conf = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir()

@@ -5,7 +5,7 @@ tables in dependency order.  Each table is written once and its children
 are generated from the written copy, so no plan recomputes its parents and
 a lost executor recomputes at most the table being written.  Row counts come
 from ``observe`` on the write itself.  A run record (config, status, counts)
-is written last; a failed run writes a record with status ``failed``.
+says ``running`` before the first table, and ``written`` or ``failed`` at the end.
 
 Because every draw is keyed, rerunning a config and seed reproduces each
 table exactly, so restarting a stopped run simply rewrites every table.
@@ -58,6 +58,7 @@ def generate_dataset(spark: SparkSession, places_source: DataFrame, params: Gene
     record (table_name, row_count, status)."""
     p = validate(params)
     counts: dict[str, int] = {}
+    _record(spark, location, p, "running", counts)  # so that a killed run never shows an earlier success
     try:
         hh, counts["households"] = _save(G.gen_households(spark, G.valid_places(places_source), p),
                                          f"{location}/households")

@@ -42,17 +42,30 @@ def _u(p: GenerationParams, tag: str, *keys) -> Column:
 
 
 def _partitions_for(spark: SparkSession, rows: int, rows_per_partition: int = 200_000) -> int:
-    return max(1, min(100_000, math.ceil(rows / rows_per_partition)))
+    return max(1, math.ceil(rows / rows_per_partition))
+
+
+def _spread(spark: SparkSession, parents: DataFrame, rows: int) -> DataFrame:
+    """``parents`` dealt to enough tasks for the ``rows`` rows that they fan out to.
+
+    Sized by the parents alone, the fan-out would land in a few tasks.
+    """
+    cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / 10_000))
+    return parents.repartition(max(_partitions_for(spark, rows), cores), "individual_id")
 
 
 # ---------------------------------------------------------------- households
 
+def at_valid_place(households: DataFrame) -> DataFrame:
+    """The households whose city, state and ZIP are well formed."""
+    return households.where((F.length(F.trim("location_city")) > 0) & F.col("location_state").rlike("^[A-Z]{2}$")
+                            & F.col("location_zip").rlike("^[0-9]{5}$"))
+
+
 def valid_places(households: DataFrame) -> DataFrame:
     """Distinct stored (city, state, ZIP) triples that are well formed,
     numbered 0..P-1 in a fixed order."""
-    ok = (F.length(F.trim("location_city")) > 0) & F.col("location_state").rlike("^[A-Z]{2}$") \
-        & F.col("location_zip").rlike("^[0-9]{5}$")
-    triples = households.where(ok).select("location_city", "location_state", "location_zip").distinct()
+    triples = at_valid_place(households).select("location_city", "location_state", "location_zip").distinct()
     ranked = global_rank(triples, ["location_city", "location_state", "location_zip"], "place_rank")
     return ranked.select((F.col("place_rank") - 1).alias("place_idx"), "location_city", "location_state",
                          "location_zip")
@@ -121,6 +134,7 @@ def uniform_count(u: Column, mean: float, sd: float, lo: int, hi: int | None = N
 def gen_identity_mappings(individuals: DataFrame, p: GenerationParams) -> DataFrame:
     """2-15 hashed identifiers per person with weighted types."""
     people = individuals.select("individual_id").where(F.col("individual_id").isNotNull()).distinct()
+    people = _spread(individuals.sparkSession, people, math.ceil(people.count() * p.identifiers_mean))
     n = uniform_count(_u(p, "links", F.col("individual_id")), p.identifiers_mean, p.identifiers_std, 2, 15)
     links = people.select("individual_id", F.explode(F.sequence(F.lit(0), n - 1)).alias("i"))
     mid = F.col("individual_id") * F.lit(LINK_SLOT) + F.col("i")
@@ -210,13 +224,15 @@ def gen_engagements(individuals: DataFrame, p: GenerationParams,
     person with a preference takes it with ``preference_probability``.
     """
     people = individuals.select("individual_id").where(F.col("individual_id").isNotNull()).distinct()
-    pool = _content_pool(people.count(), p)
+    n_people = people.count()
+    pool = _content_pool(n_people, p)
     if math.floor(p.events_mean + p.events_std + 0.5) >= EVENT_SLOT:
         raise ValueError("events per person exceed the event id slot")
     if preferences is not None:
         people = people.join(preferences, "individual_id", "left")
     else:
         people = people.withColumn("preferred_category", F.lit(None).cast("string"))
+    people = _spread(individuals.sparkSession, people, math.ceil(n_people * p.events_mean))
     n = uniform_count(_u(p, "events", F.col("individual_id")), p.events_mean, p.events_std, 1)
     ev = people.select("individual_id", "preferred_category",
                        F.explode(F.sequence(F.lit(0), n - 1)).alias("i"))

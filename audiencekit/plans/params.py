@@ -7,7 +7,7 @@ any Spark work and raises ``ValueError`` listing every problem.
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field, fields, replace
 from datetime import date, datetime, timezone
 
 from audiencekit.functions.timeutil import DEFAULT_AS_OF
@@ -108,17 +108,62 @@ ALIASES = {
 }
 
 
+# Settings given as a pair of values: the parameters that each value sets.
+PAIRS = {
+    "size_distribution": {"mean": "size_mean", "std_dev": "size_std"},
+    "age_range": {"min": "age_min", "max": "age_max"},
+    "num_events_per_person": {"mean": "events_mean", "std_dev": "events_std"},
+    "duration_range": {"min": "duration_min", "max": "duration_max"},
+    "campaign_duration_days": {"min": "campaign_min_days", "max": "campaign_max_days"},
+    "identity_mappings": {"mean": "identifiers_mean", "std_dev": "identifiers_std"},
+}
+# Sections whose settings are read as if they stood at the top.
+SECTIONS = ("household_config", "demographics_config", "engagement_config", "audience_config", "campaign_config")
+# Settings that say where a run writes or how profiles are scored, not what is generated.
+NOT_GENERATED = {"catalog_name", "schema_name", "incremental", "affinity_threshold", "behavioral_classifications",
+                 "recency_weight", "frequency_weight"}
+
+
+def _pair(setting: str, values: dict) -> dict:
+    """Parameters of a setting like {"min": 18, "max": 85}; a range of counts also gives a mean."""
+    names = PAIRS[setting]
+    if set(values) == {"min", "max"} and "mean" in names:
+        values = {"mean": (values["min"] + values["max"]) / 2, "std_dev": (values["max"] - values["min"]) / 2}
+    if unknown := set(values) - set(names):
+        raise ValueError(f"unknown values of {setting}: {', '.join(sorted(unknown))}")
+    return {names[k]: v for k, v in values.items()}
+
+
 def from_config(config: dict | None) -> GenerationParams:
-    kw = {}
+    """Parameters from a config, flat or in sections; raises ``ValueError`` for unknown settings.
+
+    Empty maps and lists, and None, leave the default.
+    """
+    flat: dict = {}
     for k, v in (config or {}).items():
+        flat |= (v or {}) if k in SECTIONS else {k: v}
+    kw: dict = {}
+    for k, v in flat.items():
+        if k in NOT_GENERATED or v is None or v in ({}, []):
+            continue
+        if k in PAIRS and isinstance(v, dict):
+            kw |= _pair(k, v)
+            continue
         key = ALIASES.get(k, k)
+        if key == "conversion_rate":  # the share of conversions; the other types keep their proportions
+            types = GenerationParams().response_type_weights
+            rest = sum(types.values()) - types["conversion"]
+            kw["response_type_weights"] = {t: v if t == "conversion" else w * (1 - v) / rest for t, w in types.items()}
+            continue
         if isinstance(v, list) and key.endswith("_weights") and all(isinstance(x, str) for x in v):
             v = {x: 1.0 / len(v) for x in v}
         if key == "as_of" and isinstance(v, str):
             v = datetime.fromisoformat(v)
             if v.tzinfo is None:
                 v = v.replace(tzinfo=timezone.utc)
-        kw[key] = v
+        kw[key] = tuple(v) if isinstance(v, list) else v
+    if unknown := set(kw) - {f.name for f in fields(GenerationParams)}:
+        raise ValueError(f"unknown settings: {', '.join(sorted(unknown))}")
     return GenerationParams(**kw)
 
 
@@ -137,8 +182,8 @@ def validate(p: GenerationParams) -> GenerationParams:
                  "goal_weights", "response_type_weights", "attribution_weights"):
         if not _sum_ok(getattr(p, name)):
             errors.append(f"{name} must be non-negative and sum to 0.99-1.01")
-    if p.location_distribution is not None and not _sum_ok(p.location_distribution):
-        errors.append("location_distribution must be non-empty and sum to 0.99-1.01")
+    if p.location_distribution and not _sum_ok(p.location_distribution):
+        errors.append("location_distribution must sum to 0.99-1.01")
     if not (18 <= p.age_min < p.age_max <= 100):
         errors.append("ages must satisfy 18 <= min < max <= 100")
     if not (1 <= p.size_mean <= 6 and 0.5 <= p.size_std <= 2):
@@ -155,8 +200,8 @@ def validate(p: GenerationParams) -> GenerationParams:
         errors.append("time period must be 7-730 days")
     if p.temporal_pattern not in ("uniform", "daily", "weekly", "seasonal"):
         errors.append("temporal pattern must be uniform, daily, weekly or seasonal")
-    if not (1 <= p.num_campaigns <= 1000):
-        errors.append("num_campaigns must be 1-1000")
+    if p.num_campaigns < 1:
+        errors.append("num_campaigns must be at least 1")
     if not (1 <= p.campaign_min_days <= p.campaign_max_days):
         errors.append("campaign durations must satisfy 1 <= min <= max")
     if not p.channels or not p.segments:

@@ -13,9 +13,11 @@ import math
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
+from audiencekit.operators.sizing import reliable_checkpoint
+
 OUTPUT_ROOT_CONF = "audiencekit.output.root"
 
 
@@ -50,13 +52,13 @@ def write_table(df: DataFrame, schema: str, table: str, location: str, mode: str
         return existed
     if partition_by:
         df = df.hint("rebalance", *partition_by)
+    if existed and mode == "append":
+        df.select(*spark.table(name).columns).write.insertInto(name)  # the table knows its partitions
+        return existed
     writer = df.write.mode("overwrite" if mode == "overwrite" else "append").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if existed and mode == "append":
-        writer.insertInto(name)
-    else:
-        writer.option("path", location).saveAsTable(name)
+    writer.option("path", location).saveAsTable(name)
     return existed
 
 
@@ -114,9 +116,15 @@ def write_compacted(df: DataFrame, location: str, target_rows: int | None = None
     Returns the number of output partitions.
     """
     if target_rows:
-        rows = df.count()
-        n = max(1, math.ceil(rows / target_rows))
-        df.repartition(n).write.mode("errorifexists").option("maxRecordsPerFile", target_rows).parquet(location)
+        numbered = reliable_checkpoint(df.select("*", F.spark_partition_id().alias("_part"),
+                                                 F.monotonically_increasing_id().alias("_at")))
+        parts = numbered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_from"))
+        before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+        parts = parts.select("_part", (F.coalesce(before, F.lit(0)) - F.col("_from")).alias("_shift"), "_n")
+        n = max(1, math.ceil((parts.agg(F.sum("_n")).first()[0] or 0) / target_rows))
+        file = F.floor((F.col("_at") + F.col("_shift")) / F.lit(target_rows)).cast("int")
+        placed = numbered.join(F.broadcast(parts.drop("_n")), "_part").repartitionById(n, file)
+        placed.select(*df.columns).write.mode("errorifexists").parquet(location)
         return n
     if not target_bytes or source_bytes is None:
         raise ValueError("give target_rows, or target_bytes with source_bytes")
