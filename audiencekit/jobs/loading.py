@@ -23,8 +23,8 @@ def load_households(spark: SparkSession, root: str) -> DataFrame:
 LOAD_HOUSEHOLDS_SQL = """
 SELECT DISTINCT household_id, regexp_replace(trim(location_city), '\\s+', ' ', 'g') AS location_city,
        upper(trim(location_state)) AS location_state,
-       CASE WHEN regexp_full_match(trim(location_zip), '[0-9]{5}') THEN trim(location_zip)
-            WHEN regexp_full_match(trim(location_zip), '[0-9]{5}-[0-9]{4}') THEN substr(trim(location_zip), 1, 5)
+       CASE WHEN regexp_full_match(location_zip, '[0-9]{5}') THEN location_zip
+            WHEN regexp_full_match(location_zip, '[0-9]{5}-[0-9]{4}') THEN substr(location_zip, 1, 5)
        END AS location_zip,
        CASE WHEN trim(income_bracket) IN ('<30K', '30-60K', '60-100K', '100-150K', '150K+') THEN trim(income_bracket) END
            AS income_bracket,

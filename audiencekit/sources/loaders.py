@@ -70,10 +70,9 @@ HOUSEHOLD_COLUMNS = ["household_id", "location_city", "location_state", "locatio
 
 
 def clean_zip(c: Column) -> Column:
-    """Five digits, or the first five of ZIP+4; anything else NULL."""
-    t = F.trim(c)
-    return (F.when(t.rlike("^[0-9]{5}$"), t)
-            .when(t.rlike("^[0-9]{5}-[0-9]{4}$"), F.substring(t, 1, 5)))
+    """Exactly five digits, or the first five of ZIP+4; anything else, blanks around it included, is NULL."""
+    return (F.when(c.rlike("\\A[0-9]{5}\\z"), c)
+            .when(c.rlike("\\A[0-9]{5}-[0-9]{4}\\z"), F.substring(c, 1, 5)))
 
 
 def exact_label(c: Column, labels: list[str]) -> Column:
