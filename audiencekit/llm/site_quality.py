@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,14 +52,17 @@ def text_quality(docs: DataFrame, labels: DataFrame, site: Column, section: Colu
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"),
                         site.cast("string").alias("site"), section.cast("string").alias("section"))
     rows = reliable_checkpoint(texts.mapInArrow(_features, "doc_id bigint, site string, section string, features array<double>"))
-    rows = rows.withColumn("features", array_to_vector("features"))
     known = labels.where("quality IS NOT NULL").select("doc_id", F.col("quality").cast("double").alias("label"))
     known = reliable_checkpoint(rows.join(known, "doc_id").select("features", "label"))
     n, good = known.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if not 0 < good < n:
         return rows.select("doc_id", "site", "section", F.lit(good / n if n else 0.5).alias("p_text"))
+    known = known.withColumn("features", array_to_vector("features"))
     model = LogisticRegression(regParam=1e-3, maxIter=50).fit(known)
-    return model.transform(rows).select("doc_id", "site", "section", vector_to_array("probability")[1].alias("p_text"))
+    odds = F.lit(float(model.intercept))
+    for k, weight in enumerate(model.coefficients):
+        odds = odds + F.lit(float(weight)) * F.col("features")[k]
+    return rows.select("doc_id", "site", "section", (1 / (1 + F.exp(-odds))).alias("p_text"))
 
 
 def _weight(groups: DataFrame, parent_rate: str) -> float:

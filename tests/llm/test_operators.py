@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from audiencekit.llm.decontamination import benchmark_matches, without_benchmark
@@ -39,6 +40,10 @@ ROWS = [
 
 @pytest.fixture(scope="module")
 def corpus(spark):
+    # Once a session has observed a write, it can't be sent to tasks; operators must not try to.
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
     return spark.createDataFrame([(i, t, 1, None, 2, 3, 4, 5, None) for i, t in ROWS], COLUMNS)
 
 
