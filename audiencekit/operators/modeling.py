@@ -17,18 +17,20 @@ campaign whose converters share nothing with them.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import uuid
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from audiencekit.functions import labels as LB
 from audiencekit.functions.timeutil import utc_hour, utc_weekday
 from audiencekit.operators.profiles import person_profiles
-from audiencekit.operators.sizing import reliable_checkpoint, small_side
+from audiencekit.operators.sizing import ensure_checkpoint_dir, reliable_checkpoint, small_side
 from audiencekit.sources.canonical import exposures_once, responses_once
 
 CATEGORICAL = ["channel_f", "placement_f", "frequency_f", "campaign_f", "goal_f", "hour_f", "weekday_f",
@@ -75,6 +77,17 @@ def response_labels(responses: DataFrame) -> DataFrame:
             .select("exposure_id").distinct().withColumn("label", F.lit(1.0)))
 
 
+def _without_summary(model: PipelineModel, spark: SparkSession) -> PipelineModel:
+    """The model as read back from storage.
+
+    A model just fitted holds a summary of its training and so the session,
+    which can't always be sent to tasks.
+    """
+    path = f"{ensure_checkpoint_dir(spark)}/model-{uuid.uuid4().hex}"
+    model.save(path)
+    return PipelineModel.load(path)
+
+
 def response_propensity(exposures: DataFrame, responses: DataFrame, campaigns: DataFrame, individuals: DataFrame,
                         events: DataFrame, holdout: Column, reg: float = 1e-3, max_iter: int = 100) -> DataFrame:
     """Probability that each exposure draws a response.
@@ -92,7 +105,7 @@ def response_propensity(exposures: DataFrame, responses: DataFrame, campaigns: D
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, elasticNetParam=0.0,
                             maxIter=max_iter, standardization=False)
     model = Pipeline(stages=[indexer, encoder, assembler, lr]).fit(data.where(~F.col("holdout")))
-    scored = model.transform(data)
+    scored = _without_summary(model, data.sparkSession).transform(data)
     return scored.select("exposure_id", vector_to_array("probability")[1].alias("probability"))
 
 

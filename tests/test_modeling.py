@@ -1,3 +1,4 @@
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from audiencekit.jobs import campaigns as J
@@ -20,6 +21,8 @@ def _auc(rows):
 
 def test_propensity_model_holdout_quality(spark):
     root = data_root("sf0.1")
+    seen = Observation("rows")  # from now on the session can't be sent to tasks
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
     scores = J.response_propensity_model(spark, root)
     ex = read_table(spark, root, "campaign_exposures").select("exposure_id", "frequency").distinct()
     labels = read_table(spark, root, "response_events").where(F.col("exposure_id").isNotNull()).select(
