@@ -50,7 +50,7 @@ def _spread(spark: SparkSession, parents: DataFrame, rows: int) -> DataFrame:
 
     Sized by the parents alone, the fan-out would land in a few tasks.
     """
-    cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / 10_000))
+    cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / 1_000))
     return parents.repartition(max(_partitions_for(spark, rows), cores), "individual_id")
 
 
