@@ -7,6 +7,9 @@ the text minus place in the passage) within k of each other.  So shared
 q-grams are counted in overlapping diagonal bands, bands that reach the bound
 are kept, and a banded alignment finds the true number of edits.
 
+Besides whole items, short overlapping windows of them are looked up, so that a
+document that quotes only part of an item is found too.
+
 The benchmark is looked up in blocks of bounded size, each of which is read
 against all documents; documents are never compared with each other.
 """
@@ -26,6 +29,8 @@ from audiencekit.llm.tables import table
 Q = 8
 #: Longer items are looked up in passages of about this many bytes.
 PASSAGE_BYTES = 400
+#: Longer items are also looked up in windows of this size, or half the item if that is less, each half a window after the last.
+WINDOW_BYTES = 100
 #: Bytes of benchmark text that are looked up at once.
 BLOCK_BYTES = 8_000_000
 MATCHES = "doc_id bigint, item_id bigint, edits int, passage_bytes int"
@@ -50,30 +55,35 @@ def qgrams(data: np.ndarray) -> np.ndarray:
 
 
 class PassageIndex:
-    """The q-grams of a block of benchmark passages, and the edits that each passage allows."""
+    """The q-grams of a block of benchmark items, and the edits that each passage of them allows.
+
+    Passages are first the adjoining parts of all items, then the overlapping
+    windows of those longer than a window.
+    """
 
     def __init__(self, items: list[tuple[int, str]], edit_rate: float):
-        passages, owners = [], []
-        for item, text in items:
-            data, _ = normalised(*text_bytes(pa.array([text])))
-            for part in np.array_split(data, -(-len(data) // PASSAGE_BYTES) or 1):
-                if len(part) >= 2 * Q:
-                    passages.append(part)
-                    owners.append(item)
-        self.items = np.array(owners, np.int64)
-        self.sizes = np.array([len(p) for p in passages], np.int64)
+        data, at = normalised(*text_bytes(pa.array([text for _, text in items], pa.large_string())))
+        parts, windows = [], []
+        for k, (lo, hi) in enumerate(zip(at[:-1].tolist(), at[1:].tolist())):
+            count = -(-(hi - lo) // PASSAGE_BYTES) or 1
+            size, longer = divmod(hi - lo, count)
+            cuts = [lo + i * size + min(i, longer) for i in range(count + 1)]
+            parts += [(k, a, b - a) for a, b in zip(cuts, cuts[1:]) if b - a >= 2 * Q]
+            if hi - lo > WINDOW_BYTES:
+                size = min(WINDOW_BYTES, (hi - lo) // 2)
+                windows += [(k, a, size) for a in [*range(lo, hi - size, size // 2), hi - size]]
+        owner, self.starts, self.sizes = np.array(parts + windows, np.int64).reshape(-1, 3).T.copy()
+        self.items = np.array([item for item, _ in items], np.int64)[owner]
+        self.kinds = [slice(0, len(parts)), slice(len(parts), len(owner))]
         # At least one q-gram has to survive the edits.
         self.edits = np.minimum((self.sizes * edit_rate).astype(np.int64), (self.sizes - Q) // Q)
         self.least = self.sizes - Q + 1 - self.edits * Q
-        self.text = np.zeros((len(passages), int(self.sizes.max(initial=0))), np.uint8)
-        for k, p in enumerate(passages):
-            self.text[k, : len(p)] = p
-        grams = [qgrams(p) for p in passages]
-        gram = np.concatenate(grams or [np.empty(0, np.uint64)])
+        self.text = np.zeros((len(owner), int(self.sizes.max(initial=0))), np.uint8)
+        for k, (lo, size) in enumerate(zip(self.starts, self.sizes)):
+            self.text[k, :size] = data[lo : lo + size]
+        gram = qgrams(data)
         order = np.argsort(gram, kind="stable")
-        self.gram = gram[order]
-        self.owner = np.repeat(np.arange(len(passages)), [len(g) for g in grams])[order]
-        self.place = np.concatenate([np.arange(len(g)) for g in grams] or [np.empty(0, np.int64)])[order]
+        self.gram, self.place = gram[order], order.astype(np.int32)
         self.bits = max(16, int(len(gram)).bit_length() + 6)
 
     def _slot(self, grams: np.ndarray) -> np.ndarray:
@@ -97,7 +107,17 @@ class PassageIndex:
             places.append((likely[held] + lo, first[held], times[held]))
         at, first, times = (np.concatenate(x or [np.empty(0, np.int64)]) for x in (list(zip(*places)) or ([], [], [])))
         entry = np.repeat(first - np.cumsum(times) + times, times) + np.arange(int(times.sum()))
-        return np.repeat(at, times), self.owner[entry], self.place[entry]
+        at, held = np.repeat(at, times), self.place[entry].astype(np.int64)
+        found = []
+        for kind in self.kinds:
+            # Starts and ends both ascend, so the passages around a q-gram are consecutive.
+            starts, ends = self.starts[kind], self.starts[kind] + self.sizes[kind]
+            first = np.searchsorted(ends, held + Q, side="left")
+            times = np.maximum(np.searchsorted(starts, held, side="right") - first, 0)
+            passage = np.repeat(first - np.cumsum(times) + times, times) + np.arange(int(times.sum())) + kind.start
+            found.append((np.repeat(at, times), passage, np.repeat(held, times) - self.starts[passage]))
+        at, passage, inside = (np.concatenate(x) for x in zip(*found))
+        return at, passage, inside
 
 
 def least_edits(passages: np.ndarray, sizes: np.ndarray, data: np.ndarray, diagonals: np.ndarray, width: int) -> np.ndarray:
@@ -154,9 +174,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_rate: float =
     """One row per document and benchmark item that it holds: doc_id, item_id, edits, passage_bytes.
 
     ``benchmark`` has (item_id, text).  An item counts as held when a stretch
-    of the document equals it, or one passage of a long item, but for at most
-    ``edit_rate`` edits per character; ``edits`` is the least number.  Null
-    texts and items of under 16 letters and digits match nothing.
+    of the document equals it, or one passage of a longer item, but for at most
+    ``edit_rate`` edits per character.  Any quote of 150 bytes of letters and
+    digits holds such a passage, as does one of three quarters of an item of
+    101 to 200.  ``edits`` is the least number, of a window only if neither the
+    item nor a larger part of it is held.  Null texts and items of under 16
+    letters and digits match nothing.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
 
@@ -183,7 +206,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, edit_rate: float =
             found, block, size = found.unionByName(look_up(block)), [], 0
     if block:
         found = found.unionByName(look_up(block))
-    best = found.groupBy("doc_id", "item_id").agg(F.min(F.struct("edits", "passage_bytes")).alias("best"))
+    window = F.expr(f"passage_bytes <= {WINDOW_BYTES}").alias("window")
+    best = found.groupBy("doc_id", "item_id").agg(F.min(F.struct(window, "edits", "passage_bytes")).alias("best"))
     return best.select("doc_id", "item_id", "best.edits", "best.passage_bytes")
 
 

@@ -126,6 +126,14 @@ def test_benchmark(spark, corpus, nothing):
     assert benchmark_matches(corpus, items.limit(0)).count() == benchmark_matches(nothing, items).count() == 0
 
 
+def test_partly_quoted_benchmark_items(spark):
+    item, short = re.sub(r"\W", "", sentence(21, 300))[:600], re.sub(r"\W", "", sentence(22))[:140]
+    docs = [(1, sentence(23) + item[60:540] + sentence(24)), (2, item[225:375]), (3, sentence(25) + short[20:125]), (4, item[:60] + sentence(26))]
+    found = benchmark_matches(spark.createDataFrame(docs, "doc_id bigint, text string"),
+                              spark.createDataFrame([(1, item), (2, short)], "item_id bigint, text string"))
+    assert {(r.doc_id, r.item_id, r.edits) for r in found.collect()} == {(1, 1, 0), (2, 1, 0), (3, 2, 0)}
+
+
 def test_personal_data(spark, nothing):
     # Made-up address and number.
     rows = spark.createDataFrame([(1, "é mail a.b@example.com or +1 (555) 010-9999"), (2, None)], "doc_id bigint, text string")
