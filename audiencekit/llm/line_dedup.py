@@ -6,6 +6,7 @@ open by a few bytes.  Each line therefore names the hashes of its own segments
 and of the stretches that could be a segment of a line of its length or up to
 k shorter; lines that name a common hash are compared.  Parities of their byte
 pairs rule most of them out, and a banded bit-parallel edit distance decides.
+In short lines a few edits make another line, so these have to be equal.
 
 The first line of each group of linked lines stays, the others are repeats.
 """
@@ -64,7 +65,7 @@ def edits_within(a: bytes, b: bytes, most: int) -> bool:
     return edits <= most
 
 
-def _lines(data: np.ndarray, at: np.ndarray, least_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _lines(data: np.ndarray, at: np.ndarray, least_bytes: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(start, end, text and number within it) of every line that is long enough."""
     starts, ends = stretches(data, _NEWLINE, at[(at > 0) & (at < len(data))])
     long = ends - starts >= least_bytes
@@ -129,12 +130,13 @@ def _with_parities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def line_groups(docs: DataFrame, edits: int = 2, least_bytes: int = 20, text_col: str = "text",
                 id_col: str = "doc_id") -> DataFrame:
-    """(doc_id, line, group_id, first_doc_id, first_line) of every line of at least ``least_bytes`` bytes.
+    """(doc_id, line, group_id, first_doc_id, first_line) of every line that isn't empty.
 
-    Lines are numbered from 0 between line feeds.  Equal lines, and lines that
-    ``edits`` edits or fewer turn into each other, directly or through others,
-    form a group; the first line of a group is the earliest in the document
-    with the smallest id.  Null texts and rows with a null id have no lines.
+    Lines are numbered from 0 between line feeds.  Equal lines, and lines of at
+    least ``least_bytes`` bytes that ``edits`` edits or fewer turn into each
+    other, directly or through others, form a group; the first line of a group
+    is the earliest in the document with the smallest id.  Null texts and rows
+    with a null id have no lines.
     """
     texts = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
@@ -142,7 +144,7 @@ def line_groups(docs: DataFrame, edits: int = 2, least_bytes: int = 20, text_col
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             data, at = text_bytes(batch.column(1))
-            starts, ends, row, line = _lines(data, at, least_bytes)
+            starts, ends, row, line = _lines(data, at)
             node = [h.of(lo, hi).view(np.int64) for _, h, lo, hi in _by_slice(data, starts, ends)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(row)), pa.array(line.astype(np.int32)),
@@ -230,9 +232,12 @@ def without_repeated_lines(docs: DataFrame, edits: int = 2, text_col: str = "tex
 
 
 def repeated_lines_by_document(spark: SparkSession, root: str) -> DataFrame:
-    """For every document with lines of at least 20 bytes: their number and which ones repeat earlier lines."""
-    groups = line_groups(table(spark, root, "documents"))
+    """For every document the number of its lines that aren't empty, and which of them repeat earlier lines."""
+    docs = table(spark, root, "documents")
+    # A row without a line for each document, so that those without lines are there too.
+    rows = line_groups(docs).unionByName(
+        docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("bigint").alias("doc_id")), allowMissingColumns=True)
     repeat = F.expr("doc_id != first_doc_id OR line != first_line")
-    return groups.groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.count_if(repeat).alias("n_repeated"),
+    return rows.groupBy("doc_id").agg(
+        F.count("line").alias("n_lines"), F.count_if(repeat).alias("n_repeated"),
         F.array_sort(F.collect_list(F.when(repeat, F.col("line")))).alias("repeated"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from audiencekit.llm.decontamination import benchmark_matches, without_benchmark
 from audiencekit.llm.language import page_languages
-from audiencekit.llm.line_dedup import line_groups, repeated_lines, without_repeated_lines
+from audiencekit.llm.line_dedup import line_groups, repeated_lines, repeated_lines_by_document, without_repeated_lines
 from audiencekit.llm.near_duplicates import duplicate_groups, keep_first_of_groups
 from audiencekit.llm.packing import pack, token_pieces
 from audiencekit.llm.personal_data import find_personal_data
@@ -19,6 +19,7 @@ from audiencekit.llm.site_quality import text_quality, with_site_evidence
 from audiencekit.llm.token_files import read_token_files, write_token_files
 from audiencekit.llm.tokenizing import tokenizer_content
 from audiencekit.llm.toxicity import toxicity_scores
+from corpus_pipeline import line_stage
 
 WORDS = "the cat of a house and to in it is that for with on as was at by an be this from".split()
 
@@ -117,6 +118,15 @@ def test_lines(corpus, nothing):
     assert without_repeated_lines(nothing).count() == 0
 
 
+def test_short_lines_repeat_when_equal(spark, tmp_path):
+    rows = [(1, "Menu\n\n" + sentence(31) + "\nRead on"), (2, sentence(31) + "\nMenu\nRead in\n\nMenu"), (3, "Read on\nMenu"), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: (r.n_lines, r.n_repeated, r.repeated) for r in repeated_lines_by_document(spark, str(tmp_path)).collect()}
+    assert found == {1: (3, 0, []), 2: (4, 3, [0, 1, 4]), 3: (2, 2, [0, 1]), 4: (0, 0, []), 5: (0, 0, [])}
+    assert {r.doc_id: r.text for r in line_stage(spark, docs, "").collect()} == {1: rows[0][1], 2: "Read in\n", 4: None}
+
+
 def test_benchmark(spark, corpus, nothing):
     items = spark.createDataFrame([(5, sentence(3)[:200]), (6, None), (7, "short"), (8, "nowhere to be found in any text at all")],
                                   "item_id bigint, text string")
