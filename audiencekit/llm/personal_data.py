@@ -38,7 +38,8 @@ _IBAN = re.compile(r"[: ]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-
 _SECRET = re.compile(r"[\"']? ?[:=] ?[\"']?([A-Za-z0-9_/+=.-]{16,})")
 _IBAN_CUES = ("IBAN", "iban", "Iban")
 _SECRET_CUES = ("token", "secret", "password", "api_key", "apikey", "access_key", "TOKEN", "SECRET", "PASSWORD",
-                "API_KEY", "ACCESS_KEY")
+                "API_KEY", "ACCESS_KEY", "Token", "Secret", "Password", "Api_key", "Api_Key", "apiKey", "ApiKey", "Apikey", "APIKEY",
+                "Access_key", "Access_Key", "accessKey", "AccessKey")
 
 #: A parser takes the text, the anchor's first and last offset and the end of
 #: the kind's last stretch.  It returns the stretch and whether it is valid.

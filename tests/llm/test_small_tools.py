@@ -121,6 +121,8 @@ def test_added_kinds_of_personal_data():
     assert spans["url"] == ["https://example.org/u/7"]
     assert spans["iban"] == ["GB82 WEST 1234 5698 7654 32"]
     assert spans["secret"] == ["0123456789abcdef0123"]
+    for cue in ("Password: ", "Token=", "Secret: ", "apiKey=", "ApiKey: ", "accessKey=", "Access_Key: "):
+        assert personal_spans(cue + "0123456789abcdef0123")["secret"] == [(len(cue), len(cue) + 20)], cue
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
