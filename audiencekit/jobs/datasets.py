@@ -2,7 +2,8 @@
 clustered and compacted layouts, manifests and table statistics.
 
 Each writes under a new folder from ``sinks.writers.run_location`` and
-returns what it wrote, read back from storage.
+returns what it wrote, read back from storage.  Runs that replace a dataset
+then make theirs the current one (see ``sinks.versions``).
 """
 
 from __future__ import annotations
@@ -15,7 +16,11 @@ from audiencekit.operators import profiles as P
 from audiencekit.operators.sizing import reliable_checkpoint
 from audiencekit.plans.dataset import generate_dataset
 from audiencekit.plans.params import GenerationParams, validate
+from audiencekit.plans.publish import KEYS
+from audiencekit.plans.publish import publish_clean_dataset as publish
+from audiencekit.plans.twin import synthetic_twin
 from audiencekit.sinks import writers as W
+from audiencekit.sinks.versions import make_current
 from audiencekit.sources.tables import TABLE_NAMES, read_table
 
 ENGAGEMENT_SCHEMA_NAME = "audience"
@@ -30,7 +35,27 @@ def generate_dataset_run(spark: SparkSession, root: str, params: GenerationParam
     validate(params)
     c = _t(spark, root, "campaigns").select("campaign_id").distinct().count()
     p = params.with_(num_campaigns=max(1, c))
-    return generate_dataset(spark, _t(spark, root, "households"), p, W.run_location(spark, "generate_dataset_run"))
+    location = W.run_location(spark, "generate_dataset_run")
+    written = generate_dataset(spark, _t(spark, root, "households"), p, location)
+    make_current(spark, "generate_dataset_run", location)
+    return written
+
+
+def publish_clean_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Clean all raw tables in one run and publish them; rows that arrived, repeated, were rejected and published."""
+    location = W.run_location(spark, "publish_clean_dataset")
+    report = reliable_checkpoint(publish({name: _t(spark, root, name) for name in KEYS}, location))
+    make_current(spark, "publish_clean_dataset", location)
+    return report
+
+
+def synthetic_twin_run(spark: SparkSession, root: str) -> DataFrame:
+    """Generate a dataset that mirrors the given tables; shares and means of both, side by side."""
+    location = W.run_location(spark, "synthetic_twin_run")
+    names = ("households", "individuals", "identity_mappings", "content_engagements", "campaigns")
+    report = synthetic_twin(spark, {name: _t(spark, root, name) for name in names}, location)
+    make_current(spark, "synthetic_twin_run", location)
+    return report
 
 
 def refresh_audience_profiles(spark: SparkSession, root: str) -> DataFrame:
@@ -40,6 +65,7 @@ def refresh_audience_profiles(spark: SparkSession, root: str) -> DataFrame:
     profiles = reliable_checkpoint(P.person_profiles(ind, ev))
     P.viewership_from_profiles(profiles).write.mode("overwrite").parquet(f"{loc}/viewership_patterns")
     P.attributes_from_profiles(profiles).write.mode("overwrite").parquet(f"{loc}/audience_attributes")
+    make_current(spark, "refresh_audience_profiles", loc)
     vp = spark.read.parquet(f"{loc}/viewership_patterns")
     aa = spark.read.parquet(f"{loc}/audience_attributes")
     top = F.try_element_at(F.col("preferred_categories"), F.lit(1))
@@ -76,7 +102,10 @@ def write_compacted(spark: SparkSession, root: str, target_bytes: int = 128 * 10
 def write_dataset(spark: SparkSession, root: str) -> DataFrame:
     """All eight raw tables saved in overwrite mode with a manifest."""
     tables = {n: _t(spark, root, n) for n in TABLE_NAMES}
-    return W.write_dataset(tables, W.run_location(spark, "write_dataset"), {"source": root})
+    location = W.run_location(spark, "write_dataset")
+    written = W.write_dataset(tables, location, {"source": root})
+    make_current(spark, "write_dataset", location)
+    return written
 
 
 def table_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -35,6 +35,11 @@ def run_location(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def write_table(df: DataFrame, schema: str, table: str, location: str, mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> bool:
     """Save ``df`` as ``schema.table`` at ``location`` in a save mode.

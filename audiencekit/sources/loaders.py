@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from audiencekit.functions import labels as LB
 from audiencekit.functions.timeutil import MICROS_PER_DAY, date_start_micros, in_period, utc_date
 from audiencekit.operators.sizing import small_side
+from audiencekit.sinks.writers import path_exists
 from audiencekit.sources.canonical import first_arrivals
 
 
@@ -48,19 +49,13 @@ def write_split(tagged: DataFrame, location: str, key: str, columns: list[str],
     spark = tagged.sparkSession
     schema = tagged.select(*columns, "reason").schema
     read = spark.read.schema(schema).option("basePath", location)
-    clean = read.parquet(f"{location}/outcome=clean") if _exists(spark, f"{location}/outcome=clean") \
+    clean = read.parquet(f"{location}/outcome=clean") if path_exists(spark, f"{location}/outcome=clean") \
         else spark.createDataFrame([], schema)
-    bad = read.parquet(f"{location}/outcome=quarantine") if _exists(spark, f"{location}/outcome=quarantine") \
+    bad = read.parquet(f"{location}/outcome=quarantine") if path_exists(spark, f"{location}/outcome=quarantine") \
         else spark.createDataFrame([], schema)
     return clean.select(*columns), bad.select(key, "reason")
 
 
-def _exists(spark, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _keys(df: DataFrame, col: str) -> DataFrame:
     return df.select(col).where(F.col(col).isNotNull()).distinct().withColumn("_present", F.lit(True))
 
