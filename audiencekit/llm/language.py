@@ -28,27 +28,58 @@ from audiencekit.operators.sizing import reliable_checkpoint
 BUCKETS = 4096
 #: As many pages the next wider group counts for in the prior of a host, domain or suffix.
 WIDER_WEIGHT = 10.0
-_DECLARED = re.compile(r"<html\b[^>]*?\blang\s*=\s*[\"']?([A-Za-z]{2})\b", re.IGNORECASE)
-_HIDDEN = re.compile(r"<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", re.IGNORECASE | re.DOTALL)
+_TAG = re.compile(r"<(?:(!--)|(script|style)\b|(html)\b)?", re.IGNORECASE)
+_CLOSING = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in ("script", "style")} | {"!--": re.compile("-->"), "": re.compile(">")}
+_ATTRIBUTE = re.compile(r"""([^\s=>"'/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+_CODE = re.compile(r"\s*([A-Za-z]{2,3})(?![A-Za-z])")
 _FOLDED = np.arange(256, dtype=np.int64)
 _FOLDED[65:91] += 32
 _FOLDED[[9, 10, 13]] = 32
 
 
-def trigram_counts(html: str | None) -> np.ndarray:
-    """How many byte trigrams of the visible text fall into each of 4096 classes."""
-    data = _FOLDED[np.frombuffer(_HIDDEN.sub(" ", html or "").encode(), np.uint8)]
+def _language_of(tag: str) -> str:
+    """The language code in the lang attribute of a tag, or else in xml:lang."""
+    values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in reversed(list(_ATTRIBUTE.finditer(tag)))}
+    found = _CODE.match(values.get("lang") or values.get("xml:lang") or "")
+    return found[1].lower() if found else ""
+
+
+def read_page(html: str | None) -> tuple[str, str]:
+    """(visible text, language that the first html tag declares or an empty string).
+
+    Tags, comments, scripts and styles are hidden; one that never ends is
+    text.  An end that isn't found once is not looked for again, so the time
+    grows with the length of the page, whatever is in it.
+    """
+    html, shown, at, declared = html or "", [], 0, None
+    missing: set[str] = set()
+    while tag := _TAG.search(html, at):
+        shown.append(html[at : tag.start()])
+        end = None
+        for kind in (tag[1] or (tag[2] or "").lower(), ""):
+            if kind not in missing:
+                end = _CLOSING[kind].search(html, tag.end())
+                if end:
+                    break
+                missing.add(kind)
+        if not end:
+            shown.append(html[tag.start() : tag.end()])
+            at = tag.end()
+            continue
+        if tag[3] and declared is None:
+            declared = _language_of(html[tag.end() : end.start()])
+        at = end.end()
+    return " ".join([*shown, html[at:]]), declared or ""
+
+
+def trigram_counts(text: str) -> np.ndarray:
+    """How many byte trigrams of a text fall into each of 4096 classes."""
+    data = _FOLDED[np.frombuffer(text.encode(), np.uint8)]
     data = data[~((data == 32) & (np.append(0, data[:-1]) == 32))]
     grams = (data[:-2] * 961 + data[1:-1] * 31) * 31 + data[2:] * 7 if len(data) > 2 else data[:0]
     return np.bincount((grams * 2654435761 >> 16) & BUCKETS - 1, minlength=BUCKETS)
 
 
-def declared_language(html: str | None) -> str:
-    """The two-letter language that the markup declares, or an empty string."""
-    found = _DECLARED.search((html or "")[:10_000])  # a declaration stands in the first tag
-    return found[1].lower() if found else ""
-
-
 def address_parts(url: str | None) -> tuple[str, str, str]:
     """(host, its last two labels, its last label), empty where there are none."""
     try:
@@ -65,8 +96,9 @@ def _declared_trigrams(pages: DataFrame) -> DataFrame:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for html in batch.column(0):
-                if language := declared_language(html.as_py()):
-                    sums[language] = sums.get(language, 0) + trigram_counts(html.as_py())
+                text, language = read_page(html.as_py())
+                if language:
+                    sums[language] = sums.get(language, 0) + trigram_counts(text)
         for language, n in sums.items():
             held = np.flatnonzero(n)
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(held)), pa.array(held), pa.array(n[held])],
@@ -88,7 +120,7 @@ def page_languages(pages: DataFrame) -> DataFrame:
     by its declaration and its host, one without an address by the rest.
     """
     pages = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), F.col("html").cast("string"))
-    counts = _declared_trigrams(pages).collect()  # at most 26 * 26 languages of 4096 classes
+    counts = _declared_trigrams(pages).collect()  # 4096 classes a language
     languages = sorted({r["language"] for r in counts})
     if not languages:
         none = F.lit(None)
@@ -103,8 +135,8 @@ def page_languages(pages: DataFrame) -> DataFrame:
         for batch in batches:
             for lo in range(0, batch.num_rows, 500):
                 rows = batch.slice(lo, 500)
-                html = rows.column(2).to_pylist()
-                evidence = np.array([trigram_counts(x) for x in html]) @ chances
+                texts, declared = zip(*map(read_page, rows.column(2).to_pylist()))
+                evidence = np.array([trigram_counts(x) for x in texts]) @ chances
                 evidence -= evidence.max(axis=1, keepdims=True)
                 weights = np.exp(evidence)
                 weights /= weights.sum(axis=1, keepdims=True)
@@ -112,7 +144,7 @@ def page_languages(pages: DataFrame) -> DataFrame:
                 vectors = [pa.array(list(v), pa.list_(pa.float64())) for v in (evidence, weights)]
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), *[pa.array(x, pa.string()) for x in address],
-                     pa.array([declared_language(x) for x in html], pa.string()), *vectors],
+                     pa.array(declared, pa.string()), *vectors],
                     ["page_id", "host", "domain", "suffix", "declared", "evidence", "weights"])
 
     read_pages = reliable_checkpoint(pages.mapInArrow(

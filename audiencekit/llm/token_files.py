@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from audiencekit.llm.range_coder import decode_blocks, encode_blocks
 from audiencekit.llm.tables import table
 from audiencekit.llm.tokenizing import tokenizer, tokenizer_content
+from audiencekit.operators.sizing import small_side
 from audiencekit.sinks.writers import run_location
 
 BLOCK_IDS, FRAME_IDS = 1024, 1 << 20
@@ -37,10 +38,15 @@ def _checksums(ids: np.ndarray) -> list[int]:
     return [zlib.crc32(held[lo : lo + 4 * BLOCK_IDS]) for lo in range(0, len(held), 4 * BLOCK_IDS)]
 
 
+def _halves(ids: np.ndarray) -> list[np.ndarray]:
+    """The lower 16 bits of the ids and, only if some id needs them, the upper ones."""
+    return [ids & 0xFFFF, ids >> 16] if len(ids) and int(ids.max()) >> 16 else [ids]
+
+
 def _frame(part: int, number: int, docs: list[int], coded: list[bytes]) -> pa.RecordBatch:
     ids = np.frombuffer(b"".join(coded), "<u4")
     row = [part, number, len(ids), docs, [len(c) // 4 for c in coded],
-           encode_blocks(ids, _block_sizes(len(ids))), _checksums(ids)]
+           [b for half in _halves(ids) for b in encode_blocks(half, _block_sizes(len(ids)))], _checksums(ids)]
     types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.binary()),
              pa.list_(pa.int64())]
     names = ["part", "frame", "n_ids", "doc_ids", "n_tokens", "blocks", "checksums"]
@@ -51,7 +57,7 @@ def write_token_files(docs: DataFrame, content: str, path: str, end_id: int, tex
                       id_col: str = "doc_id") -> None:
     """Write the ids of every text and ``end_id`` after each to ``path``, in ascending order of document id.
 
-    A null text is empty.  Rows with a null id come first.
+    A null text is empty.  Rows with a null id come first, and rows with the same id are ordered by their texts.
     """
     end = np.array([end_id], "<u4").tobytes()
 
@@ -74,13 +80,16 @@ def write_token_files(docs: DataFrame, content: str, path: str, end_id: int, tex
     spark = docs.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    texts.repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id").mapInArrow(frames, FRAMES).write.option(
+    texts.repartitionByRange(n, "doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(frames, FRAMES).write.option(
         "compression", "none").parquet(path)
 
 
 def decode_frame(n_ids: int, blocks: list[bytes], checksums: list[int]) -> np.ndarray:
     """The ids of a frame; raises if a block's ids don't match its checksum."""
-    ids = decode_blocks(blocks, _block_sizes(n_ids))
+    sizes = _block_sizes(n_ids)
+    ids = decode_blocks(blocks[: len(sizes)], sizes)
+    if len(blocks) > len(sizes):
+        ids |= decode_blocks(blocks[len(sizes):], sizes) << 16
     if bad := [k for k, (a, b) in enumerate(zip(_checksums(ids), checksums)) if a != b]:
         raise ValueError(f"damaged blocks: {bad}")
     return ids
@@ -110,7 +119,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         F.sum("n_ids").over(before.partitionBy("part").orderBy("frame")), F.lit(0)).alias("frame_at"))
     offsets = frames.join(parts, "part").select("part", "frame", (F.col("part_at") + F.col("frame_at")).alias("offset"))
     found = files.mapInArrow(documents, "part int, frame int, doc_id bigint, at bigint, n_tokens bigint, ids binary")
-    return found.join(offsets, ["part", "frame"]).select(
+    return found.join(small_side(offsets), ["part", "frame"]).select(
         "doc_id", (F.col("offset") + F.col("at")).alias("start"), "n_tokens", "ids")
 
 

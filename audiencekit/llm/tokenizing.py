@@ -40,15 +40,15 @@ class _Ids(dict):
     def __init__(self, content: str):
         super().__init__()
         self._whole = Tokenizer.from_str(content)
-        self._whole.encode_special_tokens = True
+        self.special = [t.content for t in self._whole.get_added_tokens_decoder().values()]
         self._model = self._whole.model
         # Whether blanks belong to words and whether words are lower-cased, as
         # the tokenizer itself shows; None if neither way gives its ids.
         self._way = next((way for way in ((True, False), (True, True), (False, False), (False, True))
-                          if all(self._merged(blank, word, way) == self._encoded(blank + word)
+                          if all(self._merged(blank, word, way) == self.encoded(blank + word)
                                  for blank in ("", " ") for word in ("Ab", "éàÇßÍ", "Worthlessness"))), None)
 
-    def _encoded(self, text: str) -> bytes:
+    def encoded(self, text: str) -> bytes:
         return np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _merged(self, blank: str, word: str, way: tuple[bool, bool]) -> bytes:
@@ -67,10 +67,10 @@ class _Ids(dict):
         elif self._way and _LINES.fullmatch(key):
             first, *others = key.split("\n")
             if " \n" not in self:
-                self[" \n"] = self._encoded("\n")
+                self[" \n"] = self.encoded("\n")
             ids = self[first] + b"".join(self[" \n"] + self[" " + x] for x in others)
         else:
-            ids = self._encoded(key[1:] if key[0] == " " else " " + key)
+            ids = self.encoded(key[1:] if key[0] == " " else " " + key)
         self[key] = ids
         return ids
 
@@ -78,7 +78,7 @@ class _Ids(dict):
 class CutTokenizer:
     """Encodes texts with the tokenizer of ``content``, a tokenizer file's text.
 
-    Strings of special tokens in a text are ordinary text.
+    As in the tokenizer itself, the strings of its special tokens stand for those tokens.
     """
 
     def __init__(self, content: str):
@@ -89,6 +89,9 @@ class CutTokenizer:
         out = []
         for text in texts:
             text = text or ""
+            if any(token in text for token in self._ids.special):
+                out.append(self._ids.encoded(text))  # such a token splits its text in ways of its own
+                continue
             cuts = _CUT.split(text) if _ODD_BLANK.search(text) else text.split(" ")
             cuts[0] = " " + cuts[0]
             out.append(b"".join(map(self._ids.__getitem__, cuts)))

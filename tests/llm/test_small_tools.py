@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -11,13 +12,13 @@ import pytest
 
 from audiencekit.llm.decontamination import PassageIndex, _matches, normalised
 from audiencekit.llm.hashing import StretchHashes, text_bytes, word_hashes
-from audiencekit.llm.language import address_parts, declared_language
+from audiencekit.llm.language import address_parts, read_page
 from audiencekit.llm.line_dedup import edits_within, segment_keys
 from audiencekit.llm.near_duplicates import shingle_hashes, signature
 from audiencekit.llm.packing import best_configuration, configurations
 from audiencekit.llm.personal_data import BASE_KINDS, passes_luhn, personal_spans
 from audiencekit.llm.range_coder import decode_blocks, encode_blocks
-from audiencekit.llm.token_files import decode_frame
+from audiencekit.llm.token_files import _frame, decode_frame
 from audiencekit.llm.tokenizing import CutTokenizer, tokenizer_content
 
 BASE_PATTERNS = {
@@ -130,7 +131,6 @@ def test_ids_equal_those_of_the_whole_text(name):
     content = tokenizer_content(name)
     from tokenizers import Tokenizer
     whole = Tokenizer.from_str(content)
-    whole.encode_special_tokens = True
     rng = random.Random(5)
     parts = ["a", "The", "den", "ß", "É", "é", " ", "  ", "\n", "\t", " ", "!", "...", "'s", "don't", "12", "<|endoftext|>", "日本", "_x", "x_"]
     texts = ["", None, *["".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(4000)]]
@@ -151,8 +151,9 @@ def test_range_coder_round_trips_and_finds_damage():
     assert sum(map(len, blocks)) < 2000  # the repeating ids are predicted
     with pytest.raises(ValueError, match=r"\[1\]"):
         decode_frame(2000, [blocks[0], bytes(len(blocks[1]))], sums)
-    with pytest.raises(ValueError):
-        encode_blocks(np.array([1 << 16]), np.array([1]))
+    wide = np.array([5, 1 << 16, 200_018, 2**32 - 1] * 400, np.uint32)  # vocabularies of more than 65,536 ids
+    row = _frame(0, 0, [1], [wide.tobytes()]).to_pylist()[0]
+    assert (decode_frame(row["n_ids"], row["blocks"], row["checksums"]) == wide).all()
 
 
 def test_configurations_cover_the_histogram_in_few_sequences():
@@ -171,5 +172,19 @@ def test_configurations_cover_the_histogram_in_few_sequences():
 def test_addresses_and_declarations():
     assert address_parts("https://www.a.example.org:80/x") == ("www.a.example.org", "example.org", "org")
     assert address_parts(None) == address_parts("http://[") == ("", "", "")
-    assert declared_language("<!DOCTYPE html><HTML dir=ltr lang='de-AT'>") == "de"
-    assert declared_language(None) == declared_language("<p lang=fr>") == ""
+    for html, language in {
+            "<!DOCTYPE html><HTML dir=ltr lang='de-AT'>": "de", "<p lang=fr>": "", "<html lang=fil>": "fil", "<html lang=english>": "",
+            "<html xml:lang='de' lang='fr'>": "fr", "<html data-lang='de'>": "", "<html data-lang=de xml:lang=pt_BR>": "pt",
+            "<!-- <html lang=it> -->" + " " * 20_000 + '<html\nclass="a lang=es" lang = "nl" >': "nl"}.items():
+        assert read_page(html)[1] == language, html
+    assert read_page(None) == ("", "")
+
+
+def test_visible_text_of_any_page_in_linear_time():
+    html = "a<!-- b > --> c<script>d < e</SCRIPT >f<style>g</style><p title=h>i</p>j<scripty>k"
+    assert read_page(html)[0].split() == ["a", "c", "f", "i", "j", "k"]
+    assert "".join(read_page("x <!-- y <b>z</b> < 3")[0].split()) == "xz<3"
+    start = time.perf_counter()
+    for unclosed in ("<!--", "<script>", "<", "<html ", "<style ", "<!-- > "):
+        read_page(unclosed * (1_000_000 // len(unclosed)))
+    assert time.perf_counter() - start < 20  # a second or so each; scanning ahead from every tag would take an hour
