@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TWO_53 = float(1 << 53)
@@ -82,6 +82,24 @@ def weighted_choice(u: Column, weights: dict[str, float] | Sequence[tuple[str, f
     return last if expr is None else expr.otherwise(last)
 
 
+def weighted_lookup(df: DataFrame, u: Column, weights: dict[str, float], name: str) -> DataFrame:
+    """``df`` with a weighted label in column ``name``, for any number of labels.
+
+    (0, 1) is cut into as many equal slots as there are labels, and a label's
+    band is listed under every slot that it touches, at most twice as many
+    rows as labels.  So each row finds its band by joining on its slot.
+    """
+    labels, probs = normalise_weights(weights)
+    n, low, rows = len(labels), 0.0, []
+    for k, (label, share) in enumerate(zip(labels, probs), start=1):
+        high = 1.0 if k == n else low + share
+        rows += [(slot, low, high, label) for slot in range(int(low * n), min(n - 1, int(high * n)) + 1)]
+        low = high
+    bands = df.sparkSession.createDataFrame(rows, f"_slot int, _low double, _high double, `{name}` string")
+    drawn = df.withColumn("_u", u).withColumn("_slot", F.floor(F.col("_u") * n).cast("int"))
+    return drawn.join(bands, "_slot").where("_u >= _low AND _u < _high").drop("_u", "_slot", "_low", "_high")
+
+
 def weighted_index(u: Column, probs: Sequence[float]) -> Column:
     """0-based index of the cumulative band of ``probs`` holding u."""
     total = float(sum(probs))

@@ -7,7 +7,8 @@ width plus its index, so no generator needs a global numbering, a window or
 a shuffle; fan-out is ``explode(sequence(...))`` on the parent row.
 
 Slot widths: 16 people per household, 16 identifier links per person and
-2^20 events per person; exposure ids put the campaign id in the low 20 bits.
+2^20 events per person; exposure ids put the campaign id, or its number in a
+plan with larger ids, in the low bits.
 """
 
 from __future__ import annotations
@@ -29,8 +30,6 @@ PEOPLE_SLOT = 16
 LINK_SLOT = 16
 EVENT_SLOT = 1 << 20
 CAMPAIGN_SLOT = 1 << 20
-# Largest plan that "all" targeting expands inline on each person row.
-MAX_PLAN_FOR_ALL = 10_000
 
 # Campaign name themes.
 THEMES = ["Spring", "Summer", "Fall", "Winter", "Holiday", "Back to School", "Product Launch",
@@ -93,11 +92,11 @@ def gen_households(spark: SparkSession, places: DataFrame, p: GenerationParams,
         D.weighted_choice(_u(p, "hh_housing", hid), p.housing_weights).alias("housing_type"),
         "local_id")
     joined = rows.join(small_side(places), "place_idx")
-    city = F.col("location_city")
     if p.location_distribution:
-        city = D.weighted_choice(_u(p, "hh_market", F.col("local_id")), p.location_distribution)
+        joined = D.weighted_lookup(joined.drop("location_city"), _u(p, "hh_market", F.col("local_id")), p.location_distribution,
+                                   "location_city")
     return joined.select(
-        "household_id", city.alias("location_city"), "location_state", "location_zip", "income_bracket",
+        "household_id", "location_city", "location_state", "location_zip", "income_bracket",
         "household_size", "housing_type", ts_lit(p.as_of).alias("created_at"))
 
 
@@ -325,32 +324,32 @@ def gen_exposures(segments: DataFrame, campaigns: DataFrame, p: GenerationParams
     ``segments`` holds (individual_id, segment_primary).  With segment
     targeting each person meets only the campaigns that target their
     segment: a broadcast equi-join on the segment against the plan (its size
-    checked).  With ``targeting="all"`` every person meets every campaign.
+    checked).  With ``targeting="all"`` every person may meet every campaign;
+    their campaigns are drawn before there is a row for each.
     """
     plan = campaigns.where(F.col("end_date") >= F.col("start_date")).select(
         "campaign_id", "start_date", "end_date", "target_segment",
         F.when(F.size("channels") > 0, F.transform("channels", lambda c: F.lower(F.trim(c))))
         .otherwise(F.array(F.lit("email"))).alias("chans"))
-    if not row_count_at_most(plan.where(F.col("campaign_id") >= CAMPAIGN_SLOT), 0):
-        raise ValueError("campaign ids must be below 2^20")
+    ranked = p.targeting == "all" or not row_count_at_most(plan.where(f"campaign_id NOT BETWEEN 0 AND {CAMPAIGN_SLOT - 1}"), 0)
+    plan = global_rank(plan, ["campaign_id"], "number") if ranked else plan.withColumn("number", F.col("campaign_id"))
     people = segments.select("individual_id", F.lower(F.trim("segment_primary")).alias("seg_key"))
+    met = lambda number: _u(p, "ex_keep", F.col("individual_id"), number) < F.lit(p.reach)
+    slot = CAMPAIGN_SLOT
     if p.targeting == "all":
-        if not row_count_at_most(plan, MAX_PLAN_FOR_ALL):
-            raise ValueError(f"targeting all supports at most {MAX_PLAN_FOR_ALL} campaigns")
-        rows = plan.drop("target_segment").collect()
-        lit_plan = F.array(*[F.struct(F.lit(r["campaign_id"]).alias("campaign_id"),
-                                      F.lit(r["start_date"]).alias("start_date"),
-                                      F.lit(r["end_date"]).alias("end_date"),
-                                      F.array(*[F.lit(c) for c in r["chans"]]).alias("chans")) for r in rows])
-        pairs = people.select("individual_id", F.explode(lit_plan).alias("c")).select("individual_id", "c.*")
+        campaigns_in_plan = plan.count()
+        slot = max(slot, campaigns_in_plan + 1)
+        numbers = F.filter(F.sequence(F.lit(1).cast("long"), F.lit(campaigns_in_plan).cast("long")), met) if campaigns_in_plan else F.array().cast("array<bigint>")
+        kept = people.select("individual_id", F.explode(numbers).alias("number")).join(small_side(plan.drop("target_segment")), "number")
     else:
-        targets = plan.select("campaign_id", "start_date", "end_date", "chans",
+        if ranked:
+            slot = max(slot, plan.count() + 1)
+        targets = plan.select("campaign_id", "number", "start_date", "end_date", "chans",
                               F.explode(F.array_distinct(F.transform("target_segment",
                                                                      lambda s: F.lower(F.trim(s))))).alias("seg_key"))
-        pairs = people.join(small_side(targets), "seg_key")
-    key_pair = (F.col("individual_id") * F.lit(CAMPAIGN_SLOT) + F.col("campaign_id"))
-    kept = pairs.where(_u(p, "ex_keep", F.col("individual_id"), F.col("campaign_id")) < F.lit(p.reach)).select(
-        key_pair.alias("exposure_id"), "individual_id", "campaign_id", "start_date", "end_date", "chans")
+        kept = people.join(small_side(targets), "seg_key").where(met(F.col("campaign_id")))
+    kept = kept.select((F.col("individual_id") * F.lit(slot) + F.col("number")).alias("exposure_id"),
+                       "individual_id", "campaign_id", "start_date", "end_date", "chans")
     key = F.col("exposure_id")
     span = (F.datediff("end_date", "start_date") + 1).cast("long") * F.lit(MICROS_PER_DAY)
     t = date_start_micros("start_date") + F.floor(_u(p, "ex_time", key) * span).cast("long")
