@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from audiencekit.functions.timeutil import utc_date
 from audiencekit.operators import profiles as P
 from audiencekit.operators.sizing import reliable_checkpoint
+from audiencekit.plans.customers import durable_customer_ids as assign_customer_ids
 from audiencekit.plans.dataset import generate_dataset
 from audiencekit.plans.params import GenerationParams, validate
 from audiencekit.plans.publish import KEYS
@@ -49,6 +50,11 @@ def publish_clean_dataset(spark: SparkSession, root: str) -> DataFrame:
     return report
 
 
+def durable_customer_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ids that outlast merging identity clusters, one quarter of new links after the other."""
+    return assign_customer_ids(_t(spark, root, "identity_mappings"), W.run_location(spark, "durable_customer_ids"))
+
+
 def synthetic_twin_run(spark: SparkSession, root: str) -> DataFrame:
     """Generate a dataset that mirrors the given tables; shares and means of both, side by side."""
     location = W.run_location(spark, "synthetic_twin_run")
