@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +76,15 @@ def _lines(data: np.ndarray, at: np.ndarray, least_bytes: int = 1) -> tuple[np.n
     return starts, ends, row, np.searchsorted(breaks, starts) - np.searchsorted(breaks, at[row])
 
 
+def _line_ids(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A number for the content of each line.
+
+    The hashes that find segments are sums, which repetitive lines of two bytes can be built to share; these aren't.
+    """
+    held = data.tobytes()
+    return np.array([xxhash.xxh3_64_intdigest(held[a:b]) for a, b in zip(starts.tolist(), ends.tolist())], np.uint64).view(np.int64)
+
+
 def _by_slice(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[slice, StretchHashes, np.ndarray, np.ndarray]]:
     """Consecutive lines of about a megabyte in all, with the hashes of their bytes and their places there."""
     lo = 0
@@ -145,17 +155,17 @@ def line_groups(docs: DataFrame, edits: int = 2, least_bytes: int = 20, text_col
         for batch in _slices(batches):
             data, at = text_bytes(batch.column(1))
             starts, ends, row, line = _lines(data, at)
-            node = [h.of(lo, hi).view(np.int64) for _, h, lo, hi in _by_slice(data, starts, ends)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row)), pa.array(line.astype(np.int32)),
-                 pa.array(np.concatenate(node or [np.empty(0, np.int64)]))], ["doc_id", "line", "node"])
+                [batch.column(0).take(pa.array(row)), pa.array(line.astype(np.int32)), pa.array(_line_ids(data, starts, ends))],
+                ["doc_id", "line", "node"])
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             data, at = text_bytes(batch.column(1))
             starts, ends, _, _ = _lines(data, at, least_bytes)
-            for _, hashes, lo, hi in _by_slice(data, starts, ends):
-                node, first = np.unique(hashes.of(lo, hi).view(np.int64), return_index=True)
+            ids = _line_ids(data, starts, ends)
+            for part, hashes, lo, hi in _by_slice(data, starts, ends):
+                node, first = np.unique(ids[part], return_index=True)
                 found = segment_keys(hashes, lo[first], hi[first], edits)
                 yield pa.RecordBatch.from_arrays([pa.array(found.ravel()), pa.array(np.repeat(node, found.shape[1]))], ["key", "node"])
 
@@ -163,8 +173,7 @@ def line_groups(docs: DataFrame, edits: int = 2, least_bytes: int = 20, text_col
         for batch in _slices(batches):
             data, at = text_bytes(batch.column(1))
             starts, ends, _, _ = _lines(data, at, least_bytes)
-            node = np.concatenate([h.of(lo, hi).view(np.int64) for _, h, lo, hi in _by_slice(data, starts, ends)] or [np.empty(0, np.int64)])
-            node, first = np.unique(node, return_index=True)
+            node, first = np.unique(_line_ids(data, starts, ends), return_index=True)
             held = data.tobytes()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(node), pa.array([held[a:b] for a, b in zip(starts[first], ends[first])], pa.binary()).cast(pa.string())],

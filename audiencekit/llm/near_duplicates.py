@@ -178,10 +178,14 @@ def duplicate_groups(docs: DataFrame, percent: int = 80, text_col: str = "text",
 def keep_first_of_groups(docs: DataFrame, percent: int = 80, id_col: str = "doc_id") -> DataFrame:
     """``docs`` without the documents that resemble one with a smaller id, directly or through others.
 
-    Rows with a null id stay.
+    Of rows that repeat an id one stays; all rows with a null id do.
     """
-    copies = duplicate_groups(docs, percent, id_col=id_col).where("doc_id != component_id")
-    return docs.join(copies.select(F.col("doc_id").alias(id_col)), id_col, "left_anti").select(*docs.columns)
+    groups = duplicate_groups(docs, percent, id_col=id_col).groupBy(F.col("doc_id").alias(id_col)).agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("component_id").alias("_first"))
+    odd = reliable_checkpoint(groups.where(f"_rows > 1 OR `{id_col}` != _first"))
+    again = odd.where(f"`{id_col}` = _first").select(id_col)
+    once = docs.join(again, id_col, "left_semi").dropDuplicates([id_col])
+    return docs.join(odd.select(id_col), id_col, "left_anti").unionByName(once).select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -89,7 +89,7 @@ def test_near_duplicates(corpus, nothing):
     assert None not in found and found[8][1] == 8
     kept = keep_first_of_groups(corpus)
     assert kept.columns == corpus.columns
-    assert Counter(r.doc_id for r in kept.collect()) == Counter(i for i, _ in ROWS if i not in (1, 2, 11))
+    assert Counter(r.doc_id for r in kept.collect()) == Counter({i for i, _ in ROWS if i not in (1, 2, 11)})  # the repeated row once
     assert duplicate_groups(nothing).count() == 0
 
 
@@ -118,6 +118,14 @@ def test_lines(corpus, nothing):
     assert without_repeated_lines(nothing).count() == 0
 
 
+def test_unlike_lines_of_two_letters_stay_apart(spark):
+    # Of the two letters, line b has the one that a doesn't; sums of powers can't tell such lines apart.
+    a = "".join("ab"[k.bit_count() % 2] for k in range(1024))
+    b = a.translate(str.maketrans("ab", "ba"))
+    found = line_groups(spark.createDataFrame([(1, a), (2, b), (3, a)], "doc_id bigint, text string"))
+    assert {(r.doc_id, r.first_doc_id) for r in found.collect()} == {(1, 1), (2, 2), (3, 1)}
+
+
 def test_short_lines_repeat_when_equal(spark, tmp_path):
     rows = [(1, "Menu\n\n" + sentence(31) + "\nRead on"), (2, sentence(31) + "\nMenu\nRead in\n\nMenu"), (3, "Read on\nMenu"), (4, None), (5, "")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
