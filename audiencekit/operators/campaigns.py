@@ -14,7 +14,7 @@ from pyspark.sql import Window
 
 from audiencekit.functions import labels as LB
 from audiencekit.functions.timeutil import MICROS_PER_DAY, date_start_micros, hours_between, utc_date
-from audiencekit.operators.sizing import global_rank, row_count_at_most, small_side
+from audiencekit.operators.sizing import global_rank, small_side
 from audiencekit.sources.canonical import exposures_once, responses_once
 
 
@@ -176,69 +176,23 @@ def time_to_conversion_stats(responses: DataFrame) -> DataFrame:
         "campaign_id", "conversions", "min_hours", "median_hours", "mean_hours", "max_hours")
 
 
-def _campaign_index(exposures: DataFrame, max_campaigns: int = 100_000):
-    ids = exposures.select("campaign_id").where(F.col("campaign_id").isNotNull()).distinct()
-    if not row_count_at_most(ids, max_campaigns):
-        raise ValueError(f"audience_overlap supports at most {max_campaigns} campaigns")
-    return sorted(r[0] for r in ids.collect())
-
-
-def audience_overlap(exposures: DataFrame, block: int = 256) -> DataFrame:
+def audience_overlap(exposures: DataFrame) -> DataFrame:
     """For every pair of campaigns a < b sharing people: both, either, jaccard.
 
-    Campaign ids are numbered 0..C-1 (the plan is small and its size is
-    checked).  Each person becomes a bitmask of campaigns seen (``bit_or``
-    per 64-bit word); people are pre-aggregated by identical bitmask; then,
-    for each campaign a in a pattern, one fixed-width ``sum`` per campaign b
-    adds the pattern's people.  The work is linear in (pattern, campaign)
-    rows, never pairs of rows per person, and blocks of ``block`` columns
-    bound the width of any one aggregate.
+    People who saw the same campaigns are counted together, so pairs are formed
+    once per distinct set of campaigns, and only pairs that the result holds.
     """
-    ids = _campaign_index(exposures)
-    c = len(ids)
-    spark = exposures.sparkSession
-    if c < 2:
-        return spark.createDataFrame([], "campaign_a bigint, campaign_b bigint, both bigint, "
-                                         "either bigint, jaccard double")
-    words = (c + 63) // 64
-    index = small_side(spark.createDataFrame([(cid, i) for i, cid in enumerate(ids)], "campaign_id bigint, idx int"))
-    pairs = exposures.select("individual_id", "campaign_id").where(
-        F.col("individual_id").isNotNull()).distinct().join(index, "campaign_id")
-    one = F.lit(1).cast("long")
-    word_aggs = [F.bit_or(F.when(F.floor(F.col("idx") / 64) == w,
-                                 F.call_function("shiftleft", one, F.pmod(F.col("idx"), F.lit(64)))
-                                 ).otherwise(F.lit(0).cast("long"))).alias(f"w{w}") for w in range(words)]
-    masks = pairs.groupBy("individual_id").agg(*word_aggs)
-    wcols = [f"w{w}" for w in range(words)]
-    patterns = masks.groupBy(*wcols).agg(F.count(F.lit(1)).alias("people"))
-
-    def bit(i: int):
-        return F.shiftright(F.col(f"w{i // 64}"), i % 64).bitwiseAND(F.lit(1))
-
-    def has(i):
-        word = F.element_at(F.array(*wcols), (F.floor(i / 64) + 1).cast("int"))
-        return F.call_function("shiftright", word, F.pmod(i, F.lit(64)).cast("int")).bitwiseAND(F.lit(1)) == 1
-
-    members = patterns.select(
-        *wcols, "people", F.explode(F.filter(F.sequence(F.lit(0), F.lit(c - 1)), has)).alias("a"))
-    reach = members.groupBy("a").agg(F.sum("people").alias("reach_a"))
-    parts = []
-    for start in range(0, c, block):
-        cols = range(start, min(c, start + block))
-        agg = members.groupBy("a").agg(*[F.sum(F.col("people") * bit(b)).alias(f"b{b}") for b in cols])
-        stacked = agg.select("a", F.explode(F.array(*[
-            F.struct(F.lit(b).alias("b"), F.col(f"b{b}").alias("both")) for b in cols])).alias("x"))
-        parts.append(stacked.select("a", "x.b", "x.both").where((F.col("b") > F.col("a")) & (F.col("both") > 0)))
-    both = parts[0]
-    for p in parts[1:]:
-        both = both.unionByName(p)
-    reach_b = reach.select(F.col("a").alias("b"), F.col("reach_a").alias("reach_b"))
-    ids_a = index.select(F.col("idx").alias("a"), F.col("campaign_id").alias("campaign_a"))
-    ids_b = index.select(F.col("idx").alias("b"), F.col("campaign_id").alias("campaign_b"))
-    out = both.join(reach, "a").join(reach_b, "b").join(ids_a, "a").join(ids_b, "b")
+    seen = exposures.select("individual_id", "campaign_id").where("individual_id IS NOT NULL AND campaign_id IS NOT NULL")
+    sets = seen.groupBy("individual_id").agg(F.array_sort(F.collect_set("campaign_id")).alias("seen"))
+    sets = sets.groupBy("seen").agg(F.count(F.lit(1)).alias("people"))
+    members = sets.select("people", "seen", F.posexplode("seen").alias("at", "campaign_a"))
+    reach = members.groupBy("campaign_a").agg(F.sum("people").alias("reach"))
+    both = members.select("people", "campaign_a", F.explode(F.expr("slice(seen, at + 2, size(seen))")).alias("campaign_b")).groupBy(
+        "campaign_a", "campaign_b").agg(F.sum("people").alias("both"))
+    out = both.join(reach.withColumnRenamed("reach", "reach_a"), "campaign_a").join(
+        reach.select(F.col("campaign_a").alias("campaign_b"), F.col("reach").alias("reach_b")), "campaign_b")
     either = F.col("reach_a") + F.col("reach_b") - F.col("both")
-    return out.select("campaign_a", "campaign_b", F.col("both").cast("long").alias("both"),
-                      either.cast("long").alias("either"), (F.col("both") / either).alias("jaccard"))
+    return out.select("campaign_a", "campaign_b", "both", either.alias("either"), (F.col("both") / either).alias("jaccard"))
 
 
 def target_audience(campaigns: DataFrame, segments: DataFrame) -> DataFrame:
