@@ -91,9 +91,9 @@ def write_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_clustered(spark: SparkSession, root: str) -> DataFrame:
-    """Exposures saved Z-ordered on campaign_id and individual_id into 16 files."""
-    loc = W.run_location(spark, "write_clustered")
-    W.write_clustered(_t(spark, root, "campaign_exposures"), ["campaign_id", "individual_id"], loc, files=16)
+    """Exposures saved Z-ordered on campaign_id and individual_id into files of about 128 MB, at least 16."""
+    loc, exposures = W.run_location(spark, "write_clustered"), _t(spark, root, "campaign_exposures")
+    W.write_clustered(exposures, ["campaign_id", "individual_id"], loc, files=max(16, W.files_bytes(exposures) >> 27))
     return spark.read.parquet(loc)
 
 
