@@ -12,7 +12,10 @@ is its profile; unexposed people who share a converter segment are scored by
 the dot product of their affinities with that profile, and the top k per
 campaign are kept (the limit is the feature: a ranked list).  Candidates
 come from an equi-join on segment, so no person is ever paired with a
-campaign whose converters share nothing with them.
+campaign whose converters share nothing with them.  Every person is scored,
+but only those who may still be in the top k are moved and sorted: a part of
+the people is ranked first, and whoever comes after the k-th of these can't be
+among the k best of all.
 """
 
 from __future__ import annotations
@@ -115,24 +118,36 @@ def lookalike_audience(exposures: DataFrame, responses: DataFrame, individuals:
 
     Output: campaign_id, rank, individual_id, segment_primary, similarity.
     """
+    spark = individuals.sparkSession
     prof = person_profiles(individuals, events)
     n = len(LB.CATEGORIES)
     shares = F.array(*[F.coalesce(F.try_element_at(F.map_from_entries(F.transform(
         F.col("categories"), lambda x: F.struct(x["category"], x["n"]))), F.lit(c)), F.lit(0))
         / F.greatest(F.col("categorised"), F.lit(1)) for c in LB.CATEGORIES])
-    people = prof.select("individual_id", "segment_primary", shares.alias("v"))
+    seen = exposures_once(exposures, ["campaign_id", "individual_id"]).groupBy("individual_id").agg(
+        F.collect_set("campaign_id").alias("seen"))
+    people = prof.select("individual_id", "segment_primary", shares.alias("v")).join(seen, "individual_id", "left")
+    # Each task pairs its people with all campaigns, so few bytes are still much work.
+    people = reliable_checkpoint(people.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "individual_id"))
     conv = (responses_once(responses, ["individual_id", "campaign_id", "response_type"])
             .where(LB.is_conversion("response_type")).select("campaign_id", "individual_id").distinct())
     conv_people = conv.join(people, "individual_id")
     centroid = conv_people.groupBy("campaign_id").agg(
         *[F.avg(F.col("v")[i]).alias(f"c{i}") for i in range(n)])
     segs = conv_people.select("campaign_id", "segment_primary").distinct()
-    profile = small_side(segs.join(centroid, "campaign_id"))
-    exposed = exposures_once(exposures, ["campaign_id", "individual_id"]).select(
-        "campaign_id", "individual_id").distinct()
-    cand = people.join(profile, "segment_primary").join(exposed, ["campaign_id", "individual_id"], "left_anti")
+    profile = reliable_checkpoint(segs.join(centroid, "campaign_id"))  # both passes have to score alike to the last bit
     sim = sum((F.col("v")[i] * F.col(f"c{i}") for i in range(1, n)), F.col("v")[0] * F.col("c0"))
-    scored = cand.select("campaign_id", "individual_id", "segment_primary", sim.alias("similarity"))
     w = Window.partitionBy("campaign_id").orderBy(F.col("similarity").desc(), F.col("individual_id"))
-    ranked = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+    def best(some: DataFrame, profile: DataFrame, may_rank: str = "true") -> DataFrame:
+        scored = some.join(small_side(profile), "segment_primary").withColumn("similarity", sim).where(may_rank).where(
+            "NOT coalesce(array_contains(seen, campaign_id), false)")
+        return scored.select("campaign_id", "individual_id", "segment_primary", "similarity").withColumn(
+            "rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+    part = max(1, int((people.count() / k) ** 0.5))  # the first pass then sorts about as many pairs as the second
+    last = best(people.where(F.pmod(F.xxhash64("individual_id"), F.lit(part)) == 0), profile).where(F.col("rank") == k).select(
+        "campaign_id", F.col("similarity").alias("least"), F.col("individual_id").alias("last_id"))
+    ranked = best(people, reliable_checkpoint(profile.join(last, "campaign_id", "left")),
+                  "least IS NULL OR similarity > least OR (similarity = least AND individual_id <= last_id)")
     return ranked.select("campaign_id", F.col("rank").cast("int"), "individual_id", "segment_primary", "similarity")
