@@ -121,22 +121,22 @@ def lookalike_audience(exposures: DataFrame, responses: DataFrame, individuals:
     spark = individuals.sparkSession
     prof = person_profiles(individuals, events)
     n = len(LB.CATEGORIES)
-    shares = F.array(*[F.coalesce(F.try_element_at(F.map_from_entries(F.transform(
+    shares = [(F.coalesce(F.try_element_at(F.map_from_entries(F.transform(
         F.col("categories"), lambda x: F.struct(x["category"], x["n"]))), F.lit(c)), F.lit(0))
-        / F.greatest(F.col("categorised"), F.lit(1)) for c in LB.CATEGORIES])
+        / F.greatest(F.col("categorised"), F.lit(1))).alias(f"v{i}") for i, c in enumerate(LB.CATEGORIES)]
     seen = exposures_once(exposures, ["campaign_id", "individual_id"]).groupBy("individual_id").agg(
         F.collect_set("campaign_id").alias("seen"))
-    people = prof.select("individual_id", "segment_primary", shares.alias("v")).join(seen, "individual_id", "left")
+    people = prof.select("individual_id", "segment_primary", *shares).join(seen, "individual_id", "left")
     # Each task pairs its people with all campaigns, so few bytes are still much work.
     people = reliable_checkpoint(people.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "individual_id"))
     conv = (responses_once(responses, ["individual_id", "campaign_id", "response_type"])
             .where(LB.is_conversion("response_type")).select("campaign_id", "individual_id").distinct())
     conv_people = conv.join(people, "individual_id")
     centroid = conv_people.groupBy("campaign_id").agg(
-        *[F.avg(F.col("v")[i]).alias(f"c{i}") for i in range(n)])
+        *[F.avg(f"v{i}").alias(f"c{i}") for i in range(n)])
     segs = conv_people.select("campaign_id", "segment_primary").distinct()
     profile = reliable_checkpoint(segs.join(centroid, "campaign_id"))  # both passes have to score alike to the last bit
-    sim = sum((F.col("v")[i] * F.col(f"c{i}") for i in range(1, n)), F.col("v")[0] * F.col("c0"))
+    sim = sum((F.col(f"v{i}") * F.col(f"c{i}") for i in range(1, n)), F.col("v0") * F.col("c0"))
     w = Window.partitionBy("campaign_id").orderBy(F.col("similarity").desc(), F.col("individual_id"))
 
     def best(some: DataFrame, profile: DataFrame, may_rank: str = "true") -> DataFrame:
@@ -149,5 +149,5 @@ def lookalike_audience(exposures: DataFrame, responses: DataFrame, individuals:
     last = best(people.where(F.pmod(F.xxhash64("individual_id"), F.lit(part)) == 0), profile).where(F.col("rank") == k).select(
         "campaign_id", F.col("similarity").alias("least"), F.col("individual_id").alias("last_id"))
     ranked = best(people, reliable_checkpoint(profile.join(last, "campaign_id", "left")),
-                  "least IS NULL OR similarity > least OR (similarity = least AND individual_id <= last_id)")
+                  "coalesce(similarity >= least, true) AND coalesce(similarity > least OR individual_id <= last_id, true)")
     return ranked.select("campaign_id", F.col("rank").cast("int"), "individual_id", "segment_primary", "similarity")
