@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Callable, Iterable
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
-#: Cuts held by one Python worker, about 150 bytes each; the table is emptied when it is full.
+#: Cuts in a full table, about 150 bytes each.  One Python worker holds the table it fills and the last full one.
 MOST_CUTS = 500_000
 _ODD_BLANK = re.compile(r" (?:\s|\Z)")
 _CUT = re.compile(r" (?=\S)")
@@ -30,6 +30,10 @@ _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b
 _BYTE_SIGNS = {b: 256 + k for k, b in enumerate(_HIDDEN)}
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _Ids(dict):
     """Ids of each cut as little-endian 32-bit integers, found when first asked for.
 
@@ -39,6 +43,7 @@ class _Ids(dict):
 
     def __init__(self, content: str):
         super().__init__()
+        self._full: dict[str, bytes] = {}
         self._whole = Tokenizer.from_str(content)
         self.special = [t.content for t in self._whole.get_added_tokens_decoder().values()]
         self._model = self._whole.model
@@ -49,16 +54,26 @@ class _Ids(dict):
                                  for blank in ("", " ") for word in ("Ab", "éàÇßÍ", "Worthlessness"))), None)
 
     def encoded(self, text: str) -> bytes:
-        return np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _packed(self._whole.encode(text, add_special_tokens=False).ids)
 
     def _merged(self, blank: str, word: str, way: tuple[bool, bool]) -> bytes:
         keeps_blank, lowers = way
         word = (blank if keeps_blank else "") + (word.lower() if lowers else word)
-        signs = word.encode().decode("latin-1").translate(_BYTE_SIGNS)
-        return np.array([t.id for t in self._model.tokenize(signs)], "<u4").tobytes()
+        if not word.isalpha() or not word.isascii():  # visible bytes stay as they are
+            word = word.encode().decode("latin-1").translate(_BYTE_SIGNS)
+        return _packed([t.id for t in self._model.tokenize(word)])
+
+    def start_anew(self) -> None:
+        """Begin an empty table; cuts of the last one move over when they are asked for again."""
+        self._full = dict(self)
+        self.clear()
 
     def __missing__(self, key: str) -> bytes:
-        if self._way and (m := _LATIN_WORD.fullmatch(key)):
+        if (ids := self._full.get(key)) is not None:
+            pass
+        elif self._way and key.isalpha() and key.isascii():
+            ids = self._merged(" ", key, self._way)
+        elif self._way and (m := _LATIN_WORD.fullmatch(key)):
             start, word, marks = m.groups()
             if marks:
                 ids = self[start + word] + self[" " + marks]
@@ -96,7 +111,7 @@ class CutTokenizer:
             cuts[0] = " " + cuts[0]
             out.append(b"".join(map(self._ids.__getitem__, cuts)))
             if len(self._ids) > MOST_CUTS:
-                self._ids.clear()
+                self._ids.start_anew()
         return out
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from audiencekit.llm import tokenizing
 from audiencekit.llm.decontamination import PassageIndex, _matches, normalised
 from audiencekit.llm.hashing import StretchHashes, text_bytes, word_hashes
 from audiencekit.llm.language import address_parts, read_page
@@ -138,6 +139,14 @@ def test_ids_equal_those_of_the_whole_text(name):
     assert CutTokenizer(content).encode(texts) == expected
 
 
+def test_ids_stay_the_same_when_the_table_of_cuts_is_full(monkeypatch):
+    content = tokenizer_content("word_bpe_49k.json")
+    texts = [" ".join(f"{a}{b}. {b}{a}" for b in "xyz") for a in ("un", "re", "un", "Été", "re", "un")]
+    expected = CutTokenizer(content).encode(texts)
+    monkeypatch.setattr(tokenizing, "MOST_CUTS", 9)
+    assert CutTokenizer(content).encode(texts) == expected
+
+
 def test_range_coder_round_trips_and_finds_damage():
     rng = np.random.default_rng(6)
     for sizes, top in (([], 9), ([0], 9), ([1, 300, 0, 17], 1), ([1024, 1024, 5], 50), ([700] * 9, 65536)):
@@ -156,6 +165,20 @@ def test_range_coder_round_trips_and_finds_damage():
     assert (decode_frame(row["n_ids"], row["blocks"], row["checksums"]) == wide).all()
 
 
+def test_range_coder_counts_ids_and_keeps_damage_in_its_block():
+    rng = np.random.default_rng(8)
+    ids = rng.choice(rng.integers(0, 65536, 16), 5000).astype(np.uint32)  # few ids, in no order that could be foretold
+    sizes = np.diff(np.append(np.arange(0, 5000, 1024), 5000))
+    blocks = encode_blocks(ids, sizes)
+    assert sum(map(len, blocks)) < len(ids)
+    for k, block in enumerate(blocks):
+        for damaged in (b"", block[:50], bytes(len(block)), b"\xff" * len(block), rng.bytes(len(block)), block[:-9] + rng.bytes(9)):
+            found = decode_blocks([*blocks[:k], damaged, *blocks[k + 1 :]], sizes)
+            same = found == ids
+            same[1024 * k : 1024 * (k + 1)] = True
+            assert same.all()
+
+
 def test_configurations_cover_the_histogram_in_few_sequences():
     assert best_configuration(np.array([0, 0, 3, 5, 0, 0.0]), 5) == Counter({2: 1, 3: 1})
     rng = np.random.default_rng(7)
